@@ -33,8 +33,11 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: s
     if n_blocks > 1:
         probabilities = [i / n_blocks for i in range(1, n_blocks)]
         cuts = ordered.approxQuantile("_order_d", probabilities, 1.0 / (4 * n_blocks))
-    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_order_d", outputCol="_block").transform(ordered)
+    if cuts:
+        splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
+        bucketed = Bucketizer(splits=splits, inputCol="_order_d", outputCol="_block").transform(ordered)
+    else:
+        bucketed = ordered.withColumn("_block", F.lit(0.0))
 
     block_max = bucketed.groupBy("_block").agg(F.max(value_col).alias("_block_max"))
     earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
