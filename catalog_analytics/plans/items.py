@@ -49,7 +49,7 @@ def rejection_counts(listings: DataFrame) -> DataFrame:
 
 
 # DuckDB form of the accepted-instant rule and the payload text, shared by the
-# reference SQL of every query over items.
+# answer SQL of every query over items.
 ITEMS_CTE_SQL = r"""
 parsed AS (
     SELECT *,
