@@ -121,6 +121,11 @@ def top_brand_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_brand_per_day(views.brand_counts_per_day(_items(spark, tables_dir)))
 
 
+def brand_count_changes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and brand: count, the previous day's count and the change."""
+    return reports.brand_count_changes_per_day(views.brand_counts_per_day(_items(spark, tables_dir)))
+
+
 def latest_item_per_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per brand, the item added last across all days."""
     return reports.latest_item_per_brand(_items(spark, tables_dir))

@@ -118,3 +118,11 @@ def test_spelling_variants(spark):
     variants = reports.brand_spelling_variants(items.valid_items(rows))
     assert sorted((r.norm, r.brand, r.item_count) for r in variants.collect()) == [
         ("alder", "Alder", 1), ("alder", "alder ", 1)]
+
+
+def test_brand_count_changes(spark, edge_items):
+    changes = {(r.day, r.brand): (r.item_count, r.previous_day_count, r.change)
+               for r in reports.brand_count_changes_per_day(views.brand_counts_per_day(edge_items)).collect()}
+    assert changes[("2021-05-04", "Alder")] == (2, 1, 1)
+    assert changes[("2021-05-05", "Cedar")] == (1, 1, 0)
+    assert changes[("2021-05-06", "Alder")] == (2, 0, 2)
