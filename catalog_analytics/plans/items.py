@@ -50,6 +50,11 @@ def rejection_counts(listings: DataFrame) -> DataFrame:
 
 # DuckDB form of the accepted-instant rule and the payload text, shared by the
 # answer SQL of every query over items.
+PAYLOAD_SQL = (
+    "'{' || concat_ws(',', '\"dateAdded\":' || to_json(dateAdded), '\"id\":' || to_json(id), "
+    "'\"brand\":' || to_json(brand), '\"colors\":' || to_json(colors)) || '}'"
+)
+
 ITEMS_CTE_SQL = r"""
 parsed AS (
     SELECT *,
@@ -64,12 +69,11 @@ items AS (
            timezone('UTC', added_at_tz) AS added_at,
            CAST(floor(epoch_us(added_at_tz) / 1000000) AS BIGINT) AS epoch_s,
            dateAdded, id, brand, colors,
-           '{' || concat_ws(',', '"dateAdded":' || to_json(dateAdded), '"id":' || to_json(id),
-                                 '"brand":' || to_json(brand), '"colors":' || to_json(colors)) || '}' AS payload,
+           {PAYLOAD_SQL} AS payload,
            ingested_at
     FROM parsed
     WHERE added_at_tz IS NOT NULL
-)"""
+)""".replace("{PAYLOAD_SQL}", PAYLOAD_SQL)
 
 VALID_ITEMS_SQL = f"""
 WITH {ITEMS_CTE_SQL}
