@@ -231,6 +231,24 @@ def similar_texts(
     return _name_components(members, labels).withColumnRenamed("id", id_col)
 
 
+def keep_first(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, threshold: Threshold = Threshold(80, 100)
+) -> DataFrame:
+    """``docs`` with one row of each group of similar texts: that with the smallest id.
+
+    Of rows that repeat an id and its text one stays. Rows without an id stay.
+    """
+    found = _Store(docs)(similar_texts(docs, id_col, text_col, n, threshold))
+    later = found.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
+    first = docs.join(later, id_col, "left_anti").select(docs.columns)
+    repeated = found.filter(F.col(id_col).isNotNull()).groupBy(id_col).count().filter("count > 1").select(id_col)
+    if repeated.isEmpty():
+        return first
+    return first.join(repeated, id_col, "left_anti").select(docs.columns).union(
+        first.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col]).select(docs.columns)
+    )
+
+
 def _candidate_sets(texts: DataFrame, members: DataFrame, groups: DataFrame, n: int) -> DataFrame:
     """The n-grams of the sets in ``groups``: ``set, sketch, grams``, from one text each.
 

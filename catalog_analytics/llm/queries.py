@@ -20,13 +20,18 @@ def _fold(id_col: str, folds: int) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
 
 
+def toxicity_of(docs: DataFrame, labels: DataFrame) -> Column:
+    """The toxicity of the texts in ``docs``. One label in five is set aside to measure the scores."""
+    letters = toxicity.learn_letters(docs)
+    words = toxicity.learn_words(docs, labels.filter(_fold("doc_id", 5) != 0), letters)
+    return toxicity.score(F.col("text"), letters, words)
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from four fifths of the labels."""
     docs = read_table(spark, tables_dir, "documents")
-    labels = read_table(spark, tables_dir, "labels").filter(_fold("doc_id", 5) != 0)
-    letters = toxicity.learn_letters(docs)
-    words = toxicity.learn_words(docs, labels, letters)
-    scored = docs.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), toxicity.score(F.col("text"), letters, words).alias("score"))
+    score = toxicity_of(docs, read_table(spark, tables_dir, "labels"))
+    scored = docs.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -15,7 +15,8 @@ wordless texts get the score of a text in which nothing was found.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -145,14 +146,19 @@ class Reader:
 
 
 def _features(word: str) -> list[str]:
-    """The word itself and its beginnings of 4 to 6 letters, marked by a star."""
-    return [word, *(word[:k] + "*" for k in range(4, min(len(word), 7)))]
+    """The word itself and its beginnings of 4 to 8 letters, marked by a star."""
+    return [word, *(word[:k] + "*" for k in range(4, min(len(word), 9)))]
+
+
+def _levels(counts: Mapping[str, int]) -> list[tuple[str, int]]:
+    """Features with the least number of different words that show them: one, two or four."""
+    return [(feature, level) for feature, n in counts.items() for level in (1, 2, 4) if n >= level]
 
 
 class WordList(NamedTuple):
-    """Weights of words and word beginnings; a text's log odds are their sum plus ``bias``."""
+    """Weights of words and word beginnings, by how many words show them; a text's log odds are their sum plus ``bias``."""
 
-    weights: dict[str, float]
+    weights: dict[tuple[str, int], float]
     bias: float
 
 
@@ -165,18 +171,15 @@ def boost(texts: list[set[str]], toxic: np.ndarray, rounds: int = ROUNDS) -> Wor
     signs = np.where(toxic, 1.0, -1.0)
     if not len(texts) or toxic.all() or not toxic.any():
         return WordList({}, math.log((toxic.sum() + 0.5) / (len(texts) - toxic.sum() + 0.5)) - 2.0 * (not toxic.any()))
-    support: dict[str, int] = {}
-    for words, bad in zip(texts, toxic):
-        if bad:
-            for feature in {f for word in words for f in _features(word)}:
-                support[feature] = support.get(feature, 0) + 1
+    shown = lambda words: _levels(Counter(f for word in words for f in _features(word)))
+    support = Counter(feature for words, bad in zip(texts, toxic) if bad for feature in shown(words))
     names = sorted(f for f, n in support.items() if n >= 2)
     number = {f: k for k, f in enumerate(names)}
     rows, cols = [], []
     for row, words in enumerate(texts):
-        own = {number[f] for word in words for f in _features(word) if f in number}
+        own = [number[f] for f in shown(words) if f in number]
         rows.append(np.full(len(own), row, np.int32))
-        cols.append(np.fromiter(own, np.int32, len(own)))
+        cols.append(np.array(own, np.int32))
     row, col = np.concatenate(rows), np.concatenate(cols)
     bias = 0.5 * math.log(toxic.sum() / (~toxic).sum())
     margin, weights, least = np.full(len(texts), bias), {}, 0.5 / len(texts)
@@ -220,22 +223,23 @@ def learn_words(
 def score(text: Column, letters: LetterModel, words: WordList) -> Column:
     """The probability, 0 to 1, that a text is toxic."""
     weights, bias = words
+    listed = {feature for feature, _ in weights}
 
     @F.pandas_udf("double")
     def probability(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         reader, hits = Reader(letters), {}
 
         def log_odds(text: str | None) -> float:
-            found = set()
+            found: list[str] = []
             for word in reader.words(text):
                 own = hits.get(word)
                 if own is None:
-                    own = hits[word] = tuple(f for f in _features(word) if f in weights)
+                    own = hits[word] = tuple(f for f in _features(word) if f in listed)
                 if own:
-                    found.update(own)
+                    found += own
             if len(hits) > _CACHED_TOKENS:
                 hits.clear()
-            return bias + sum(weights[f] for f in sorted(found))
+            return bias + math.fsum(weights.get(feature, 0.0) for feature in _levels(Counter(found)))
 
         for batch in batches:
             odds = np.array([log_odds(text) for text in batch], float)
