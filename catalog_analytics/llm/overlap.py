@@ -333,7 +333,7 @@ def _compare_blocks(members: DataFrame, sets: DataFrame, threshold: Threshold) -
         ids, component = group["set"].to_numpy(np.int64), group["component"].to_numpy(np.int64).copy()
         grams = [_grams(data) for data in group["grams"]]
         sizes = np.array([len(own) for own in grams])
-        sketches = np.stack([sketch(own) for own in grams])
+        sketches = np.stack([sketch(own) for own in grams]).view(np.uint64)  # signed values would count as absolute
         found = []
         for k in range(len(ids)):
             apart = np.bitwise_count(sketches[k + 1 :] ^ sketches[k]).sum(axis=1)
