@@ -30,6 +30,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,6 +141,13 @@ def _grams(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint64)
 
 
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller parts, so that few texts are Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 class _Store:
     """Tables that cut a job's lineage, in a new folder that all executors share."""
 
@@ -184,33 +192,30 @@ def similar_texts(
     store = _Store(docs)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
-    @F.pandas_udf("n long, set long")
-    def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [ngrams(text, n) for text in batch]
-            yield pd.DataFrame({
-                "n": np.array([len(grams) for grams in sets], np.int64),
-                "set": pd.array([set_id(grams) if len(grams) else None for grams in sets], "Int64"),
-            })
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            sets = [(len(grams), set_id(grams) if len(grams) else None) for grams in (ngrams(text, n) for text in part["text"].to_pylist())]
+            sizes, ids = pa.array([size for size, _ in sets], pa.int64()), pa.array([own for _, own in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([part["id"], sizes, ids], ["id", "n", "set"])
 
-    members = store(texts.select("id", describe("text").alias("own")).select("id", "own.*"))
+    described = texts.select("id").schema.add("n", "long").add("set", "long")
+    members = store(texts.mapInArrow(describe, described))
 
-    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task are indexed once
-        for batch in batches:
-            for start in range(0, len(batch), 1024):
-                values, owners = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-                for text in batch["text"].iloc[start : start + 1024]:
-                    grams = ngrams(text, n)
-                    own = set_id(grams) if len(grams) else None
-                    if own is not None and own not in seen:
-                        seen.add(own)
-                        values.append(signatures(grams, threshold))
-                        owners.append(np.full(len(values[-1]), own, np.int64))
-                yield pd.DataFrame({"signature": np.concatenate(values), "set": np.concatenate(owners)})
+        for part in _parts(batches):
+            values, owners = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for text in part["text"].to_pylist():
+                grams = ngrams(text, n)
+                own = set_id(grams) if len(grams) else None
+                if own is not None and own not in seen:
+                    seen.add(own)
+                    values.append(signatures(grams, threshold))
+                    owners.append(np.full(len(values[-1]), own, np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(values)), pa.array(np.concatenate(owners))], ["signature", "set"])
 
     by_value = Window.partitionBy("signature").orderBy("set")
-    ranked = texts.select("text").mapInPandas(index, "signature long, set long").select(
+    ranked = texts.select("text").mapInArrow(index, "signature long, set long").select(
         "signature", "set", F.first("set").over(by_value).alias("hub"),
         F.lag("set").over(by_value).alias("before"), F.lead("set").over(by_value).alias("after"),
     )
@@ -270,17 +275,17 @@ def _candidate_sets(texts: DataFrame, members: DataFrame, groups: DataFrame, n:
         at = places.to_numpy(np.int64)
         return pd.Series((shipped.value[at >> 6] >> (at & 63)) & 1 == 1)
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), 1024):
-                own = [grams for text in batch["text"].iloc[start : start + 1024] if len(grams := ngrams(text, n))]
-                yield pd.DataFrame({
-                    "set": np.array([set_id(grams) for grams in own], np.int64),
-                    "sketch": [sketch(grams) for grams in own],
-                    "grams": [grams.tobytes() for grams in own],
-                })
-
-    return texts.filter(is_needed(place)).select("text").mapInPandas(describe, "set long, sketch array<long>, grams binary")
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            own = [grams for text in part["text"].to_pylist() if len(grams := ngrams(text, n))]
+            columns = [
+                pa.array([set_id(grams) for grams in own], pa.int64()),
+                pa.array([sketch(grams) for grams in own], pa.list_(pa.int64())),
+                pa.array([grams.tobytes() for grams in own], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["set", "sketch", "grams"])
+
+    return texts.filter(is_needed(place)).select("text").mapInArrow(describe, "set long, sketch array<long>, grams binary")
 
 
 def _differences(threshold: Threshold, united: Column | np.ndarray) -> Column | np.ndarray:
