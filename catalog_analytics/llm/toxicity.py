@@ -34,7 +34,7 @@ LOOKALIKES = {
 }
 CHANGE_COST = 0.5  # of reading one character as another or dropping a repetition, in nats
 GAP_COST = 1.0  # of keeping a gap between two letters set apart
-TOXIC_SAMPLE, CLEAN_SAMPLE = 2_000, 4_000  # most labelled texts that the word list is fitted on
+TOXIC_SAMPLE, CLEAN_SAMPLE = 1_000, 3_000  # most labelled texts that the word list is fitted on
 ROUNDS = 60
 _CACHED_TOKENS = 500_000
 
