@@ -14,21 +14,23 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 #: How the public 50k byte-level vocabularies split a text.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-_WORD = 256  # ranks per word of the lower bitmap
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 600_000
 
 
 def default_ranks_path() -> str:
@@ -36,71 +38,75 @@ def default_ranks_path() -> str:
 
 
 class RankQueue:
-    """Places by merge rank; :meth:`pop` gives the leftmost place of the lowest rank."""
+    """Places by merge rank; :meth:`pop` gives the leftmost place of the lowest rank.
 
-    def __init__(self) -> None:
-        self.buckets: dict[int, list[int]] = {}
-        self.words: dict[int, int] = {}
-        self.summary = 0
+    An emptied queue can be used again.
+    """
+
+    __slots__ = ("buckets", "words", "summary")
+
+    def __init__(self, ranks: int) -> None:
+        self.buckets: list[list[int] | None] = [None] * ranks
+        self.words = [0] * (ranks // 256 + 1)  # a bit for each non-empty bucket
+        self.summary = 0  # a bit for each non-zero word
 
     def push(self, rank: int, place: int) -> None:
-        bucket = self.buckets.get(rank)
+        bucket = self.buckets[rank]
         if bucket:
             heappush(bucket, place)
             return
         self.buckets[rank] = [place]
-        word = rank // _WORD
-        self.words[word] = self.words.get(word, 0) | 1 << rank % _WORD
-        self.summary |= 1 << word
+        word = rank >> 8
+        if not self.words[word]:
+            self.summary |= 1 << word
+        self.words[word] |= 1 << (rank & 255)
 
     def pop(self) -> tuple[int, int]:
         word = (self.summary & -self.summary).bit_length() - 1
         bits = self.words[word]
-        rank = word * _WORD + (bits & -bits).bit_length() - 1
+        rank = (word << 8) + (bits & -bits).bit_length() - 1
         bucket = self.buckets[rank]
-        place = heappop(bucket)
-        if not bucket:
-            bits &= bits - 1
-            self.words[word] = bits
-            if not bits:
-                self.summary &= self.summary - 1
-        return rank, place
+        if len(bucket) > 1:
+            return rank, heappop(bucket)
+        self.buckets[rank] = None
+        bits &= bits - 1
+        self.words[word] = bits
+        if not bits:
+            self.summary &= self.summary - 1
+        return rank, bucket[0]
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+def merge(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
     """The ids of one piece: the lowest-ranked adjacent pair is merged until none is left."""
-    whole = ranks.get(piece)
+    rank_of, push = ranks.get, queue.push
+    whole = rank_of(piece)
     if whole is not None:
         return [whole]
     n = len(piece)
     end = list(range(1, n + 1))  # a symbol at i covers piece[i:end[i]]; its successor starts at end[i]
     before = list(range(-1, n))
-    pair_rank = [-1] * n  # rank of the symbol at i with its successor
-    queue, rank_of = RankQueue(), ranks.get
-    for i in range(n - 1):
-        rank = rank_of(piece[i : i + 2])
+    pair_rank = [rank_of(piece[i : i + 2]) for i in range(n - 1)]  # rank of the symbol at i with its successor
+    pair_rank.append(None)
+    for i, rank in enumerate(pair_rank):
         if rank is not None:
-            pair_rank[i] = rank
-            queue.push(rank, i)
+            push(rank, i)
     while queue.summary:
         rank, i = queue.pop()
         if pair_rank[i] != rank:
             continue
         gone = end[i]
         after = end[i] = end[gone]
-        pair_rank[gone] = pair_rank[i] = -1
+        pair_rank[gone] = pair_rank[i] = None
         if after < n:
             before[after] = i
-            rank = rank_of(piece[i : end[after]])
+            rank = pair_rank[i] = rank_of(piece[i : end[after]])
             if rank is not None:
-                pair_rank[i] = rank
-                queue.push(rank, i)
+                push(rank, i)
         left = before[i]
         if left >= 0:
-            rank = rank_of(piece[left:after])
-            pair_rank[left] = -1 if rank is None else rank
+            rank = pair_rank[left] = rank_of(piece[left:after])
             if rank is not None:
-                queue.push(rank, left)
+                push(rank, left)
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i : end[i]]])
@@ -115,13 +121,14 @@ class Encoder:
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.queue = RankQueue(max(self.tokens) + 1)
         self.split = regex.compile(pattern).findall
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> np.ndarray:
         pieces, known = self.split(text or ""), self.known
         for piece in set(pieces).difference(known):
-            known[piece] = np.array(merge(piece.encode(), self.ranks), np.int32).tobytes()
+            known[piece] = np.array(merge(piece.encode(), self.ranks, self.queue), np.int32).tobytes()
         ids = np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32)
         if len(known) > _CACHED_PIECES:
             known.clear()
@@ -136,20 +143,43 @@ def encoder(path: str, pattern: str = SPLIT_PATTERN) -> Encoder:
     return Encoder(path, pattern)
 
 
-def encode(text: Column, ranks_path: str | None = None, pattern: str = SPLIT_PATTERN) -> Column:
-    """The ids of a text as ``array<int>``. The file of ranks must be readable on every executor."""
+def map_texts(
+    docs: DataFrame,
+    make: Callable[[Encoder, str | None], tuple],
+    fields: str,
+    keep: Sequence[str] = ("doc_id",),
+    text_col: str = "text",
+    ranks_path: str | None = None,
+) -> DataFrame:
+    """The columns ``keep`` and, for each text, the ``fields`` that ``make(encoder, text)`` returns.
+
+    Texts pass through a Python worker a few hundred at a time. The file of ranks must be
+    readable on every executor; the fields' names must differ from the kept columns'.
+    """
     path = ranks_path or default_ranks_path()
+    kept = docs.select(*keep)
+    made = StructType.fromDDL(fields)
+    types = to_arrow_schema(made)
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = encoder(path)
         for batch in batches:
-            yield pd.Series([encoder(path, pattern).encode(text) for text in batch], dtype=object)
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                columns = zip(*[make(own, text) for text in part.column(part.num_columns - 1).to_pylist()])
+                arrays = [pa.array(column, field.type) for column, field in zip(columns, types)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *arrays], [*part.schema.names[:-1], *types.names])
+
+    return docs.select(*keep, F.col(text_col).alias("_text")).mapInArrow(run, StructType([*kept.schema.fields, *made.fields]))
+
 
-    return ids(text)
+def encode(docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: str = "text", ranks_path: str | None = None) -> DataFrame:
+    """The columns ``keep`` and the texts' ``token_ids``."""
+    return map_texts(docs, lambda own, text: (own.encode(text),), "token_ids array<int>", keep, text_col, ranks_path)
 
 
 def decode(ids: Column, ranks_path: str | None = None) -> Column:
-    """The bytes that the ids stand for; null if the ids are null."""
+    """The bytes that token ids stand for; null if the ids are null."""
     path = ranks_path or default_ranks_path()
 
     @F.pandas_udf("binary")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,14 +44,14 @@ def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Length and digests of each document's token ids and of the bytes they decode to."""
-    docs = read_table(spark, tables_dir, "documents")
-    ids = docs.select("doc_id", byte_bpe.encode(F.col("text")).alias("ids"))
-    decoded = ids.select("doc_id", "ids", byte_bpe.decode(F.col("ids")).alias("decoded"))
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+
+    def digests(encoder: byte_bpe.Encoder, text: str | None) -> tuple[int, str, str]:
+        ids = encoder.encode(text)
+        written = " ".join(map(str, ids.tolist()))
+        return len(ids), sha256(written.encode()).hexdigest(), sha256(encoder.decode(ids)).hexdigest()
+
+    return byte_bpe.map_texts(
+        read_table(spark, tables_dir, "documents"), digests, "n_tokens long, ids_sha256 string, decoded_sha256 string"
     )
 
 

@@ -43,11 +43,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text again."""
-    encoded = docs.select("doc_id", "source", "text", byte_bpe.encode(F.col("text")).alias("token_ids"))
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select(
-        "doc_id", "source", "token_ids", F.size("token_ids").alias("n_tokens"), (byte_bpe.decode(F.col("token_ids")) == text).alias("intact")
-    )
+
+    def ids(encoder: byte_bpe.Encoder, text: str | None) -> tuple[object, int, bool]:
+        found = encoder.encode(text)
+        return found, len(found), encoder.decode(found) == (text or "").encode()
+
+    return byte_bpe.map_texts(docs, ids, "token_ids array<int>, n_tokens int, intact boolean", keep=["doc_id", "source"])
 
 
 STAGES = [

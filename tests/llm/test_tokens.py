@@ -24,17 +24,18 @@ def texts():
 def test_ids_match_the_library_and_decode_to_the_text(spark, texts):
     ranks = byte_bpe.encoder(byte_bpe.default_ranks_path()).ranks
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    docs = spark.createDataFrame(list(enumerate(texts)), "ids int, text string")
-    encoded = docs.select("ids", byte_bpe.encode(F.col("text")).alias("found"))
-    rows = encoded.select("*", byte_bpe.decode(F.col("found")).alias("bytes")).orderBy("ids").collect()
-    assert [row.found for row in rows] == [library.encode_ordinary(text or "") for text in texts]
+    docs = spark.createDataFrame([(k, text, "x") for k, text in enumerate(texts)], "ids int, text string, token_ids string")
+    encoded = byte_bpe.encode(docs, keep=["ids"])
+    rows = encoded.select("*", byte_bpe.decode(F.col("token_ids")).alias("bytes")).orderBy("ids").collect()
+    assert [row.token_ids for row in rows] == [library.encode_ordinary(text or "") for text in texts]
     assert [bytes(row.bytes) for row in rows] == [(text or "").encode() for text in texts]
 
 
 def test_the_leftmost_pair_of_the_lowest_rank_merges_first():
     ranks = {b"a": 0, b"b": 1, b"aa": 2, b"ab": 3, b"aab": 4}
-    assert byte_bpe.merge(b"aaab", ranks) == [2, 3]
-    assert byte_bpe.merge(b"aab", ranks) == [4]
+    queue = byte_bpe.RankQueue(5)
+    assert byte_bpe.merge(b"aaab", ranks, queue) == [2, 3]
+    assert byte_bpe.merge(b"aab", ranks, queue) == [4]
 
 
 def test_counts_match_the_library(spark, texts):
@@ -45,5 +46,6 @@ def test_counts_match_the_library(spark, texts):
 
 
 def test_empty_table(spark):
-    docs = spark.createDataFrame([], "text string")
-    assert docs.select(byte_bpe.encode(F.col("text")), token_counts.count_tokens(F.col("text"))).count() == 0
+    docs = spark.createDataFrame([], "doc_id int, text string")
+    assert byte_bpe.encode(docs).count() == 0
+    assert docs.select(token_counts.count_tokens(F.col("text"))).count() == 0
