@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 # The one accepted text shape of an instant (ISO-8601 with a mandatory zone).
 ACCEPTED_INSTANT_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
 SECONDS_PER_DAY = 86_400

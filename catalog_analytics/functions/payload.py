@@ -37,9 +37,19 @@ def payload_json(
     return F.to_json(fields, _WRITE_OPTIONS)
 
 
+def _only_element(text: Column, kind: str) -> Column:
+    """``text`` read as the only element of a JSON array, or null.
+
+    The parser stops at the end of a value and ignores what follows it; inside an
+    array, trailing text is an error.
+    """
+    read = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(read) == 1, F.get(read, F.lit(0)))
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` parses as a JSON object (not an array, scalar, ``null`` or a cut-off text)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    return F.coalesce(_only_element(text, "map<string,string>").isNotNull(), F.lit(False))
 
 
 def decode_payload(text: Column) -> Column:
@@ -47,7 +57,7 @@ def decode_payload(text: Column) -> Column:
 
     Absent fields and JSON nulls are null; other fields are ignored.
     """
-    return F.when(is_json_object(text), F.from_json(text, PAYLOAD_SCHEMA))
+    return _only_element(text, PAYLOAD_SCHEMA.simpleString())
 
 
 def json_text_array(elements: Column) -> Column:

@@ -4,6 +4,6 @@ from catalog_analytics.operators.argmax import arg_max
 from catalog_analytics.operators.jsonagg import json_array_per_group, json_object_per_group
 from catalog_analytics.operators.prefix import running_max_before
 from catalog_analytics.operators.ranking import global_rank
-from catalog_analytics.operators.topk import top_k
+from catalog_analytics.operators.topk import distinct_top_k, top_k
 
-__all__ = ["arg_max", "global_rank", "json_array_per_group", "json_object_per_group", "running_max_before", "top_k"]
+__all__ = ["arg_max", "distinct_top_k", "global_rank", "json_array_per_group", "json_object_per_group", "running_max_before", "top_k"]

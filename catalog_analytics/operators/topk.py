@@ -14,6 +14,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def distinct_top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int | None,
+                   pos_col: str = "pos") -> DataFrame:
+    """:func:`top_k` of the distinct rows, where rows equal in ``order`` are copies of each other.
+
+    Ranks that copies share are cut to ``k`` before the copies are removed, so only
+    candidates for the top are shuffled, not every row.
+    """
+    if k is None:
+        return top_k(df.distinct(), keys, order, k, pos_col)
+    window = Window.partitionBy(*keys).orderBy(*order)
+    near_top = df.withColumn(pos_col, F.dense_rank().over(window)).where(F.col(pos_col) <= k)
+    return top_k(near_top.drop(pos_col).distinct(), keys, order, k, pos_col)
+
+
 def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int | None,
           pos_col: str = "pos") -> DataFrame:
     """Rank rows within each key by ``order`` and keep ranks 1 to ``k`` (all when ``k`` is None)."""

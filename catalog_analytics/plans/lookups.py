@@ -36,7 +36,8 @@ def day_text_window(day: str) -> Column | None:
     An accepted instant's text starts with its local date, and zone offsets
     shift it by less than a day, so only texts dated the day before, the day or
     the day after can fall on ``day``. The filter is a plain string range, which
-    Parquet row-group statistics can use. None when ``day`` is not a date.
+    Parquet row-group statistics can use. None when ``day`` is not a date. Next to
+    the first and last date of the calendar that side stays open.
     """
     try:
         parsed = dt.date.fromisoformat(day)
@@ -44,9 +45,12 @@ def day_text_window(day: str) -> Column | None:
         return None
     if len(day) != 10:
         return None
-    first = (parsed - dt.timedelta(days=1)).isoformat()
-    after_last = (parsed + dt.timedelta(days=2)).isoformat()
-    return (F.col("dateAdded") >= first) & (F.col("dateAdded") < after_last)
+    window = F.col("dateAdded").isNotNull()
+    if parsed > dt.date.min:
+        window = window & (F.col("dateAdded") >= (parsed - dt.timedelta(days=1)).isoformat())
+    if parsed < dt.date.max - dt.timedelta(days=1):
+        window = window & (F.col("dateAdded") < (parsed + dt.timedelta(days=2)).isoformat())
+    return window
 
 
 def listings_near_day(listings: DataFrame, day: str) -> DataFrame:

@@ -18,7 +18,7 @@ from catalog_analytics.functions.instants import epoch_seconds
 from catalog_analytics.functions.text import split_tokens
 from catalog_analytics.operators.argmax import arg_max, arg_min
 from catalog_analytics.operators.jsonagg import json_array_per_group, json_object_per_group
-from catalog_analytics.operators.topk import top_k
+from catalog_analytics.operators.topk import distinct_top_k
 from catalog_analytics.plans.items import ITEMS_CTE_SQL
 
 DEFAULT_TOP = 10
@@ -67,6 +67,16 @@ def color_tokens(items: DataFrame) -> DataFrame:
     return exploded.select("seq", (F.col("_pos") + 1).cast("int").alias("pos"), "color")
 
 
+def color_members(items: DataFrame) -> DataFrame:
+    """One row per item and color token with the item's payload and whole-second score; copies stay."""
+    return items.select(
+        F.explode(split_tokens(F.col("colors"))).alias("color"),
+        "payload",
+        epoch_seconds(F.col("added_at")).alias("score"),
+        "dateAdded", "id", "brand",
+    )
+
+
 def color_index(items: DataFrame) -> DataFrame:
     """The full color view: every distinct (color, payload) with its whole-second score.
 
@@ -74,18 +84,12 @@ def color_index(items: DataFrame) -> DataFrame:
     (different payloads) stay apart. The distinct runs as a partial aggregate
     before the shuffle, so copies of a row collapse on their map task.
     """
-    members = items.select(
-        F.explode(split_tokens(F.col("colors"))).alias("color"),
-        "payload",
-        epoch_seconds(F.col("added_at")).alias("score"),
-        "dateAdded", "id", "brand",
-    )
-    return members.distinct()
+    return color_members(items).distinct()
 
 
-def top_items_per_color(index: DataFrame, k: int | None = DEFAULT_TOP) -> DataFrame:
-    """Per color, members ranked newest first (score, then payload bytes, descending); ranks 1..k."""
-    return top_k(index, ["color"], [F.desc("score"), F.desc("payload")], k)
+def top_items_per_color(members: DataFrame, k: int | None = DEFAULT_TOP) -> DataFrame:
+    """Per color, distinct members ranked newest first (score, then payload bytes, descending); ranks 1..k."""
+    return distinct_top_k(members, ["color"], [F.desc("score"), F.desc("payload")], k)
 
 
 def color_items_json(top: DataFrame) -> DataFrame:

@@ -155,7 +155,7 @@ def color_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_items_per_color(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten newest distinct items of every color."""
-    top = views.top_items_per_color(views.color_index(_items(spark, tables_dir)))
+    top = views.top_items_per_color(views.color_members(_items(spark, tables_dir)))
     return top.select("color", "pos", "dateAdded", "id", "brand")
 
 
@@ -163,13 +163,13 @@ def items_by_color_lookup(spark: SparkSession, tables_dir: str, color: str = DEF
     """The ten newest items of ``color``."""
     lookups.require_argument(color, "color")
     near = lookups.listings_with_color(_listings(spark, tables_dir), color)
-    index = views.color_index(items_plan.valid_items(near)).where(F.col("color") == color)
+    index = views.color_members(items_plan.valid_items(near)).where(F.col("color") == color)
     return lookups.items_by_color(views.top_items_per_color(index), color)
 
 
 def color_items_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each color's top ten as the JSON array the color lookup returns."""
-    top = views.top_items_per_color(views.color_index(_items(spark, tables_dir)))
+    top = views.top_items_per_color(views.color_members(_items(spark, tables_dir)))
     return views.color_items_json(top)
 
 
@@ -309,7 +309,7 @@ def _answered(spark: SparkSession, tables_dir: str) -> DataFrame:
     answers = api.answer_table(
         views.latest_item_per_day(listing_items),
         views.brand_count_map(views.brand_counts_per_day(listing_items)),
-        views.color_items_json(views.top_items_per_color(views.color_index(listing_items))),
+        views.color_items_json(views.top_items_per_color(views.color_members(listing_items))),
     )
     return api.answer_requests(read_table(spark, tables_dir, "lookup_requests"), answers)
 

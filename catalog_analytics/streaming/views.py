@@ -69,7 +69,7 @@ def _fold_brand(df: DataFrame) -> DataFrame:
 
 def _color_fold(k: int | None) -> Callable[[DataFrame], DataFrame]:
     def fold(df: DataFrame) -> DataFrame:
-        top = views.top_items_per_color(df.distinct(), k)
+        top = views.top_items_per_color(df, k)
         return top.select(*[c.split()[0] for c in COLOR_SCHEMA.split(", ")])
     return fold
 
@@ -109,7 +109,7 @@ def start_view_streams(listings: DataFrame, root: str, views_to_run: tuple[str,
                      F.struct(F.col("added_at"), -F.col("seq"))).alias("_w")),
                  lambda df: df.select("day", "_w.*")),
         BRAND: (views.brand_counts_per_day(stream_items), lambda df: df),
-        COLOR: (stream_items, lambda df: _color_fold(k)(views.color_index(df))),
+        COLOR: (stream_items, lambda df: _color_fold(k)(views.color_members(df))),
     }
     started = []
     for view in views_to_run:

@@ -28,8 +28,9 @@ def _run_views(spark, root, watched, hook=None):
             try:
                 query.awaitTermination()
                 break
-            except StreamingQueryException:
-                continue
+            except StreamingQueryException as error:
+                if "failure injected by the test" not in str(error):
+                    raise
 
 
 @pytest.fixture(scope="module")
