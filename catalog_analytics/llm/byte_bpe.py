@@ -27,10 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from catalog_analytics.llm.caches import trim
+
 #: How the public 50k byte-level vocabularies split a text.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-_CACHED_PIECES = 600_000
+_CACHED_PIECES = 300_000
 
 
 def default_ranks_path() -> str:
@@ -130,8 +132,7 @@ class Encoder:
         for piece in set(pieces).difference(known):
             known[piece] = np.array(merge(piece.encode(), self.ranks, self.queue), np.int32).tobytes()
         ids = np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32)
-        if len(known) > _CACHED_PIECES:
-            known.clear()
+        trim(known, _CACHED_PIECES)
         return ids
 
     def decode(self, ids: np.ndarray) -> bytes:

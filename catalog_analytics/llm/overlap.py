@@ -244,14 +244,41 @@ def keep_first(
     Of rows that repeat an id and its text one stays. Rows without an id stay.
     """
     found = _Store(docs)(similar_texts(docs, id_col, text_col, n, threshold))
-    later = found.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    first = docs.join(later, id_col, "left_anti").select(docs.columns)
+    later = found.filter(F.col(id_col) != F.col("component_id")).select(id_col)
     repeated = found.filter(F.col(id_col).isNotNull()).groupBy(id_col).count().filter("count > 1").select(id_col)
-    if repeated.isEmpty():
-        return first
-    return first.join(repeated, id_col, "left_anti").select(docs.columns).union(
-        first.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col]).select(docs.columns)
-    )
+    # Only rows in doubt are joined; the others, most of the table, stay where they are.
+    may_hold = _filter_of(later.union(repeated))
+
+    @F.pandas_udf("boolean")
+    def is_in_doubt(places: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(places.to_numpy(np.int64)))
+
+    in_doubt = is_in_doubt(_place(id_col))
+    checked = docs.filter(in_doubt).join(later.distinct(), id_col, "left_anti").select(docs.columns)
+    if not repeated.isEmpty():
+        once = checked.join(repeated, id_col, "left_anti").select(docs.columns)
+        checked = once.union(checked.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col]).select(docs.columns))
+    return docs.filter(~in_doubt).union(checked)
+
+
+def _place(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+
+def _filter_of(ids: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test of fixed size for the ids in a one-column table, given by their :func:`_place`.
+
+    It is true for all of them and, seldom, for others, and spares a join with the whole
+    table. The more ids, the more others pass, so what passes must still be joined.
+    """
+    at = _place(ids.columns[0])
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))
+    words = ids.select(F.floor(at / 64).alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    found = words.toPandas()  # FILTER_BITS / 64 rows at most
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    shipped = ids.sparkSession.sparkContext.broadcast(table)
+    return lambda places: (shipped.value[places >> 6] >> (places & 63)) & 1 == 1
 
 
 def _candidate_sets(texts: DataFrame, members: DataFrame, groups: DataFrame, n: int) -> DataFrame:
@@ -262,22 +289,12 @@ def _candidate_sets(texts: DataFrame, members: DataFrame, groups: DataFrame, n:
     """
     first = members.filter("set is not null").groupBy("set").agg(F.min("id").alias("id"))
     needed = first.join(groups.select("set").distinct(), "set", "left_semi")
-    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-    bits = needed.select(F.floor(place / 64).alias("word"), bit.alias("bit"))
-    words = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()  # FILTER_BITS / 64 rows at most
-    table = np.zeros(FILTER_BITS // 64, np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    shipped = texts.sparkSession.sparkContext.broadcast(table)
-
-    @F.pandas_udf("boolean")
-    def is_needed(places: pd.Series) -> pd.Series:
-        at = places.to_numpy(np.int64)
-        return pd.Series((shipped.value[at >> 6] >> (at & 63)) & 1 == 1)
+    is_needed = _filter_of(needed.select("id"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
-            own = [grams for text in part["text"].to_pylist() if len(grams := ngrams(text, n))]
+            wanted = part.filter(pa.array(is_needed(part["place"].to_numpy())))
+            own = [grams for text in wanted["text"].to_pylist() if len(grams := ngrams(text, n))]
             columns = [
                 pa.array([set_id(grams) for grams in own], pa.int64()),
                 pa.array([sketch(grams) for grams in own], pa.list_(pa.int64())),
@@ -285,7 +302,7 @@ def _candidate_sets(texts: DataFrame, members: DataFrame, groups: DataFrame, n:
             ]
             yield pa.RecordBatch.from_arrays(columns, ["set", "sketch", "grams"])
 
-    return texts.filter(is_needed(place)).select("text").mapInArrow(describe, "set long, sketch array<long>, grams binary")
+    return texts.select(_place("id").alias("place"), "text").mapInArrow(describe, "set long, sketch array<long>, grams binary")
 
 
 def _differences(threshold: Threshold, united: Column | np.ndarray) -> Column | np.ndarray:

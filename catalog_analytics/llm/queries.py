@@ -47,7 +47,7 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def digests(encoder: byte_bpe.Encoder, text: str | None) -> tuple[int, str, str]:
         ids = encoder.encode(text)
-        written = " ".join(map(str, ids.tolist()))
+        written = str(ids.tolist())[1:-1].replace(",", "")
         return len(ids), sha256(written.encode()).hexdigest(), sha256(encoder.decode(ids)).hexdigest()
 
     return byte_bpe.map_texts(

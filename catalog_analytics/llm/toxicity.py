@@ -25,6 +25,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalog_analytics.llm.caches import trim
 from catalog_analytics.llm.letters import CODES, TRIGRAMS, letter_codes, trigrams
 
 #: Letters that a character can stand for.
@@ -36,7 +37,7 @@ CHANGE_COST = 0.5  # of reading one character as another or dropping a repetitio
 GAP_COST = 1.0  # of keeping a gap between two letters set apart
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1_000, 3_000  # most labelled texts that the word list is fitted on
 ROUNDS = 60
-_CACHED_TOKENS = 500_000
+_CACHED_TOKENS = 200_000
 
 _PUNCTUATION = "\"'`´’‘“”„«»()[]{}<>.,;:?!¿¡…*#%&|/\\~^_-–—=+"
 _APART = regex.compile(r"(?<!\S)\S(?:[ ]\S){3,}(?!\S)")
@@ -140,8 +141,7 @@ class Reader:
         for apart in _APART.findall(lower):
             # A long row of single letters is read piece by piece, so the lattice stays small.
             found.update(word for start in range(0, len(apart), 120) for word in restore(apart[start : start + 120].strip(), self.model).split())
-        if len(known) > _CACHED_TOKENS:
-            known.clear()
+        trim(known, _CACHED_TOKENS)
         return found
 
 
@@ -237,8 +237,7 @@ def score(text: Column, letters: LetterModel, words: WordList) -> Column:
                     own = hits[word] = tuple(f for f in _features(word) if f in listed)
                 if own:
                     found += own
-            if len(hits) > _CACHED_TOKENS:
-                hits.clear()
+            trim(hits, _CACHED_TOKENS)
             return bias + math.fsum(weights.get(feature, 0.0) for feature in _levels(Counter(found)))
 
         for batch in batches:
