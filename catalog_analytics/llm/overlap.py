@@ -137,10 +137,6 @@ def _linked(a: np.ndarray, b: np.ndarray, threshold: Threshold) -> bool:
     return threshold.parts * shared >= threshold.least * (len(a) + len(b) - shared)
 
 
-def _grams(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint64)
-
-
 def _parts(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     """The batches in smaller parts, so that few texts are Python objects at a time."""
     for batch in batches:
@@ -222,16 +218,16 @@ def similar_texts(
     shared = ranked.filter((F.col("before") != F.col("set")) | (F.col("after") != F.col("set")))
     groups = store(shared.select("signature", "set", "hub").dropDuplicates(["signature", "set"]))
 
-    sets = store(_candidate_sets(texts, members, groups, n))
+    sets = store(_candidate_sets(texts, members, groups, n, store))
     first_pairs = groups.filter("hub != set").select(F.col("hub").alias("a"), F.col("set").alias("b")).distinct()
-    links = store(_verify(first_pairs, sets, threshold))
+    links = store(_verify(first_pairs, sets, threshold, store))
     labels = connected(links, store)
     open_groups = store(_unconnected(groups, labels))
     size = F.col("size")
     small, large = open_groups.filter(size <= SMALL_GROUP), open_groups.filter(size > SMALL_GROUP)
     other = small.select("signature", F.col("set").alias("b"), F.col("component").alias("other"))
     pairs = small.withColumnRenamed("set", "a").join(other, "signature").filter((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")))
-    later = _verify(pairs.select("a", "b").distinct(), sets, threshold).union(_compare_blocks(large, sets, threshold))
+    later = _verify(pairs.select("a", "b").distinct(), sets, threshold, store).union(_compare_blocks(large, sets, threshold, store))
     labels = connected(store(links.union(later)), store)
     return _name_components(members, labels).withColumnRenamed("id", id_col)
 
@@ -243,66 +239,60 @@ def keep_first(
 
     Of rows that repeat an id and its text one stays. Rows without an id stay.
     """
-    found = _Store(docs)(similar_texts(docs, id_col, text_col, n, threshold))
+    store = _Store(docs)
+    found = store(similar_texts(docs, id_col, text_col, n, threshold))
     later = found.filter(F.col(id_col) != F.col("component_id")).select(id_col)
     repeated = found.filter(F.col(id_col).isNotNull()).groupBy(id_col).count().filter("count > 1").select(id_col)
     # Only rows in doubt are joined; the others, most of the table, stay where they are.
-    may_hold = _filter_of(later.union(repeated))
-
-    @F.pandas_udf("boolean")
-    def is_in_doubt(places: pd.Series) -> pd.Series:
-        return pd.Series(may_hold(places.to_numpy(np.int64)))
-
-    in_doubt = is_in_doubt(_place(id_col))
-    checked = docs.filter(in_doubt).join(later.distinct(), id_col, "left_anti").select(docs.columns)
+    marked = _mark(docs, id_col, later.union(repeated), store)
+    checked = marked.filter("listed").select("row.*").join(later.distinct(), id_col, "left_anti").select(docs.columns)
     if not repeated.isEmpty():
         once = checked.join(repeated, id_col, "left_anti").select(docs.columns)
         checked = once.union(checked.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col]).select(docs.columns))
-    return docs.filter(~in_doubt).union(checked)
+    return marked.filter("not listed").select("row.*").union(checked)
 
 
-def _place(column: str) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+def _mark(table: DataFrame, key: str, ids: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``table`` as ``row``, and ``listed``: whether ``key`` is in the one-column table ``ids``.
 
+    ``listed`` is true for all such rows and, seldom, for others, so those rows must still
+    be joined. It comes from a broadcast bitmap of ``FILTER_BITS`` bits at any size of
+    ``ids``, which spares a shuffle of the whole table.
+    """
 
-def _filter_of(ids: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """A test of fixed size for the ids in a one-column table, given by their :func:`_place`.
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
 
-    It is true for all of them and, seldom, for others, and spares a join with the whole
-    table. The more ids, the more others pass, so what passes must still be joined.
-    """
-    at = _place(ids.columns[0])
+    at = place(ids.columns[0])
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))
-    words = ids.select(F.floor(at / 64).alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    found = words.toPandas()  # FILTER_BITS / 64 rows at most
-    table = np.zeros(FILTER_BITS // 64, np.int64)
-    table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    shipped = ids.sparkSession.sparkContext.broadcast(table)
-    return lambda places: (shipped.value[places >> 6] >> (places & 63)) & 1 == 1
+    words = store(ids.select(F.floor(at / 64).alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")))
+    placed = table.select(F.struct("*").alias("row"), place(key).alias("place"))
+    joined = placed.join(F.broadcast(words), F.floor(placed.place / 64) == words.word, "left")
+    return joined.select("row", (F.coalesce(F.getbit("bits", (F.col("place") % 64).cast("int")), F.lit(0)) == 1).alias("listed"))
 
 
-def _candidate_sets(texts: DataFrame, members: DataFrame, groups: DataFrame, n: int) -> DataFrame:
+def _candidate_sets(texts: DataFrame, members: DataFrame, groups: DataFrame, n: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The n-grams of the sets in ``groups``: ``set, sketch, grams``, from one text each.
 
-    A filter of fixed size tells which texts are needed, so texts are not shuffled. It may
-    let others through, which then join with nothing.
+    Texts are not shuffled. A few sets more than needed may come along, which then join
+    with nothing.
     """
     first = members.filter("set is not null").groupBy("set").agg(F.min("id").alias("id"))
     needed = first.join(groups.select("set").distinct(), "set", "left_semi")
-    is_needed = _filter_of(needed.select("id"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
-            wanted = part.filter(pa.array(is_needed(part["place"].to_numpy())))
-            own = [grams for text in wanted["text"].to_pylist() if len(grams := ngrams(text, n))]
+            own = [grams for text in part["text"].to_pylist() if len(grams := ngrams(text, n))]
+            ends = np.cumsum([0, *map(len, own)], dtype=np.int32)
             columns = [
                 pa.array([set_id(grams) for grams in own], pa.int64()),
                 pa.array([sketch(grams) for grams in own], pa.list_(pa.int64())),
-                pa.array([grams.tobytes() for grams in own], pa.binary()),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.uint64), *own]).view(np.int64))),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["set", "sketch", "grams"])
 
-    return texts.select(_place("id").alias("place"), "text").mapInArrow(describe, "set long, sketch array<long>, grams binary")
+    wanted = _mark(texts, "id", needed.select("id"), store).filter("listed").select("row.text")
+    return wanted.mapInArrow(describe, "set long, sketch array<long>, grams array<long>")
 
 
 def _differences(threshold: Threshold, united: Column | np.ndarray) -> Column | np.ndarray:
@@ -310,25 +300,22 @@ def _differences(threshold: Threshold, united: Column | np.ndarray) -> Column |
     return (threshold.parts - threshold.least) * united / (threshold.parts + threshold.least)
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+def _verify(pairs: DataFrame, sets: DataFrame, threshold: Threshold, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The linked ones of ``pairs (a, b)``. Sketches rule most others out before any n-grams move."""
-    short = sets.select("set", "sketch", (F.length("grams") / 8).alias("size"))
+    short = sets.select("set", "sketch", F.size("grams").alias("size"))
     one = short.select(F.col("set").alias("a"), F.col("sketch").alias("sketch_a"), F.col("size").alias("size_a"))
     two = short.select(F.col("set").alias("b"), F.col("sketch").alias("sketch_b"), F.col("size").alias("size_b"))
     apart = F.aggregate(
         F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits
     )
     close = apart <= _differences(threshold, F.col("size_a") + F.col("size_b"))
-    likely = pairs.join(one, "a").join(two, "b").filter(close).select("a", "b")
-
-    @F.pandas_udf("boolean")
-    def linked(one: pd.Series, two: pd.Series) -> pd.Series:
-        return pd.Series([_linked(_grams(a), _grams(b), threshold) for a, b in zip(one, two)], dtype=bool)
+    likely = store(pairs.join(one, "a").join(two, "b").filter(close).select("a", "b"))
 
-    grams = sets.select("set", "grams")
+    grams = _mark(sets.select("set", "grams"), "set", likely.select("a").union(likely.select("b")), store).filter("listed").select("row.*")
     full = likely.join(grams.select(F.col("set").alias("a"), F.col("grams").alias("grams_a")), "a")
     full = full.join(grams.select(F.col("set").alias("b"), F.col("grams").alias("grams_b")), "b")
-    return full.filter(linked("grams_a", "grams_b")).select("a", "b")
+    shared = F.size(F.array_intersect("grams_a", "grams_b"))
+    return full.filter(threshold.parts * shared >= threshold.least * (F.size("grams_a") + F.size("grams_b") - shared)).select("a", "b")
 
 
 def _unconnected(groups: DataFrame, labels: DataFrame) -> DataFrame:
@@ -339,7 +326,7 @@ def _unconnected(groups: DataFrame, labels: DataFrame) -> DataFrame:
     return own.join(spans.filter("low < high").select("signature", "size"), "signature")
 
 
-def _compare_blocks(members: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+def _compare_blocks(members: DataFrame, sets: DataFrame, threshold: Threshold, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Links ``(a, b)`` that connect the components within large groups.
 
     A group is dealt into blocks by hash and each pair of blocks is one task's work, so
@@ -353,7 +340,7 @@ def _compare_blocks(members: DataFrame, sets: DataFrame, threshold: Threshold) -
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("set")
         ids, component = group["set"].to_numpy(np.int64), group["component"].to_numpy(np.int64).copy()
-        grams = [_grams(data) for data in group["grams"]]
+        grams = [np.asarray(own, np.int64).view(np.uint64) for own in group["grams"]]
         sizes = np.array([len(own) for own in grams])
         sketches = np.stack([sketch(own) for own in grams]).view(np.uint64)  # signed values would count as absolute
         found = []
@@ -366,7 +353,8 @@ def _compare_blocks(members: DataFrame, sets: DataFrame, threshold: Threshold) -
                     component[component == component[other]] = component[k]
         return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
-    return paired.join(sets.select("set", "grams"), "set").groupBy("signature", "i", "j").applyInPandas(compare, "a long, b long")
+    grams = _mark(sets.select("set", "grams"), "set", members.select("set"), store).filter("listed").select("row.*")
+    return paired.join(grams, "set").groupBy("signature", "i", "j").applyInPandas(compare, "a long, b long")
 
 
 def _name_components(members: DataFrame, labels: DataFrame) -> DataFrame:
