@@ -30,32 +30,33 @@ def require_argument(value: str | None, name: str) -> str:
     return value
 
 
-def day_text_window(day: str) -> Column | None:
-    """A scan filter on raw ``dateAdded`` text that keeps every row whose UTC day can be ``day``.
+def day_text_window(day: str, last_day: str | None = None) -> Column | None:
+    """A scan filter on raw ``dateAdded`` text that keeps every row whose UTC day can be ``day``,
+    or from ``day`` to ``last_day``.
 
     An accepted instant's text starts with its local date, and zone offsets
     shift it by less than a day, so only texts dated the day before, the day or
     the day after can fall on ``day``. The filter is a plain string range, which
-    Parquet row-group statistics can use. None when ``day`` is not a date. Next to
+    Parquet row-group statistics can use. None when a day is not a date. Next to
     the first and last date of the calendar that side stays open.
     """
     try:
-        parsed = dt.date.fromisoformat(day)
+        first, last = dt.date.fromisoformat(day), dt.date.fromisoformat(last_day or day)
     except ValueError:
         return None
-    if len(day) != 10:
+    if {len(day), len(last_day or day)} != {10}:
         return None
     window = F.col("dateAdded").isNotNull()
-    if parsed > dt.date.min:
-        window = window & (F.col("dateAdded") >= (parsed - dt.timedelta(days=1)).isoformat())
-    if parsed < dt.date.max - dt.timedelta(days=1):
-        window = window & (F.col("dateAdded") < (parsed + dt.timedelta(days=2)).isoformat())
+    if first > dt.date.min:
+        window = window & (F.col("dateAdded") >= (first - dt.timedelta(days=1)).isoformat())
+    if last < dt.date.max - dt.timedelta(days=1):
+        window = window & (F.col("dateAdded") < (last + dt.timedelta(days=2)).isoformat())
     return window
 
 
-def listings_near_day(listings: DataFrame, day: str) -> DataFrame:
-    """``listings`` cut to the rows that can be items of ``day`` (a pushed-down pre-filter)."""
-    window = day_text_window(day)
+def listings_near_day(listings: DataFrame, day: str, last_day: str | None = None) -> DataFrame:
+    """``listings`` cut to the rows that can be items of ``day``, or up to ``last_day`` (a pushed-down pre-filter)."""
+    window = day_text_window(day, last_day)
     return listings if window is None else listings.where(window)
 
 

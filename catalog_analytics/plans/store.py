@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 
 from catalog_analytics.functions.instants import accepted_instant
 from catalog_analytics.functions.payload import PAYLOAD_FIELDS, decode_payload
+from catalog_analytics.functions.text import split_tokens
 from catalog_analytics.operators.argmax import arg_max
 from catalog_analytics.operators.topk import top_k
-from catalog_analytics.plans.views import DEFAULT_TOP
+from catalog_analytics.plans.api import BRANDS_PATH, COLOR_PATH, RECENT_PATH, answer_table
+from catalog_analytics.plans.items import ITEMS_CTE_SQL
+from catalog_analytics.plans.views import DEFAULT_TOP, color_items_json
 from catalog_analytics.sources.schemas import (
     BRAND_KEY_PREFIX,
     COLOR_KEY_PREFIX,
@@ -99,6 +102,46 @@ def top_items_from_store(store: DataFrame, k: int | None = DEFAULT_TOP) -> DataF
     )
 
 
+def stale_keys(store: DataFrame, items: DataFrame) -> DataFrame:
+    """View keys of the store whose day or color no item has, with their number of entries."""
+    day_keys = items.select(F.explode(F.array(*[F.concat(F.lit(p), "day") for p in (RECENT_KEY_PREFIX, BRAND_KEY_PREFIX)])).alias("store_key"))
+    color_keys = items.select(F.explode(split_tokens(F.col("colors"))).alias("_color")).select(
+        F.concat(F.lit(COLOR_KEY_PREFIX), "_color").alias("store_key")
+    )
+    key = F.col("store_key")
+    is_view = key.startswith(RECENT_KEY_PREFIX) | key.startswith(BRAND_KEY_PREFIX) | key.startswith(COLOR_KEY_PREFIX)
+    counted = store.where(is_view).groupBy("store_key").agg(F.count(F.lit(1)).alias("entry_count"))
+    return counted.join(day_keys.union(color_keys).distinct(), "store_key", "left_anti")
+
+
+def answers_from_store(store: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
+    """The JSON answer of every day and color in the store: ``endpoint, argument, body``.
+
+    Keys with only null values or members have no answer. Of repeated entries one counts.
+    """
+
+    def values(prefix: str) -> DataFrame:
+        entries = _with_prefix(store, "string", prefix).where(F.col("value").isNotNull())
+        return entries.groupBy(F.col("_rest").alias("day")).agg(F.max("value").alias("value"))
+
+    by_count = F.sort_array(
+        F.transform(F.map_entries(F.from_json("value", _BRAND_COUNTS_TYPE)), lambda e: F.struct(e["value"], e["key"])), asc=False
+    )
+    counts = F.to_json(F.map_from_entries(F.transform(by_count, lambda e: F.struct(e["key"], e["value"]))))
+    members = store.where(F.col("member").isNotNull()).groupBy("kind", "store_key", "member").agg(F.max("score").alias("score"))
+    return answer_table(
+        values(RECENT_KEY_PREFIX).withColumnRenamed("value", "payload"),
+        values(BRAND_KEY_PREFIX).select("day", counts.alias("counts")),
+        color_items_json(top_items_from_store(members, k)),
+    )
+
+
+def stored_answer(store: DataFrame, endpoint: str, argument: str) -> DataFrame:
+    """The answer to one question, reading only the entries of its own key (zero or one row)."""
+    prefix = {RECENT_PATH: RECENT_KEY_PREFIX, BRANDS_PATH: BRAND_KEY_PREFIX, COLOR_PATH: COLOR_KEY_PREFIX}[endpoint]
+    return answers_from_store(store.where(F.col("store_key") == prefix + argument))
+
+
 def upsert_store(store: DataFrame, latest: DataFrame, counts: DataFrame, members: DataFrame) -> DataFrame:
     """The store after merging new view rows into it.
 
@@ -181,3 +224,13 @@ SELECT substr(store_key, 13) AS color,
 FROM store_snapshot WHERE kind = 'zset' AND starts_with(store_key, 'event:Color:')
 QUALIFY pos <= 10
 """
+
+STALE_STORE_KEYS_SQL = f"""
+WITH {ITEMS_CTE_SQL}
+SELECT store_key, count(*) AS entry_count FROM store_snapshot
+WHERE (starts_with(store_key, 'event:Recent:') AND substr(store_key, 14) NOT IN (SELECT day FROM items))
+   OR (starts_with(store_key, 'event:Brand:') AND substr(store_key, 13) NOT IN (SELECT day FROM items))
+   OR (starts_with(store_key, 'event:Color:') AND substr(store_key, 13) NOT IN (
+        SELECT unnest(string_split(colors, ',')) FROM items WHERE colors IS NOT NULL))
+GROUP BY store_key
+"""

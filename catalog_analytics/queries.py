@@ -3,7 +3,7 @@
 Every function takes a Spark session and ``tables_dir``, the folder holding
 ``<table>.parquet`` for the tables it reads (``listings``, ``listing_lines``,
 ``day_messages``, ``instant_messages``, ``store_snapshot``,
-``lookup_requests``), and returns a DataFrame. Nothing is collected: the
+``lookup_requests``, ``client_requests``), and returns a DataFrame. Nothing is collected: the
 caller decides whether to show, count or write the result. Jobs that must
 leave a table behind (exports, quarantines, store upserts) write it below
 ``output_path``, by default a new folder under the session's
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_analytics.functions.payload import decode_payload
+from catalog_analytics.functions.text import query_argument
 from catalog_analytics.plans import api, items as items_plan, lookups, messages, reports, store, views
 from catalog_analytics.session import work_dir
 from catalog_analytics.sources import messages as topics
@@ -112,7 +113,8 @@ def brand_counts_by_name(spark: SparkSession, tables_dir: str, date: str = DEFAU
 def brand_counts_for_range(spark: SparkSession, tables_dir: str, first_day: str = DEFAULT_RANGE[0],
                            last_day: str = DEFAULT_RANGE[1]) -> DataFrame:
     """Brand totals over a span of days, largest first."""
-    counts = views.brand_counts_per_day(_items(spark, tables_dir))
+    near = lookups.listings_near_day(_listings(spark, tables_dir), first_day, last_day)
+    counts = views.brand_counts_per_day(items_plan.valid_items(near))
     return lookups.brand_counts_for_range(counts, first_day, last_day)
 
 
@@ -215,6 +217,11 @@ def id_version_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.id_version_report(_items(spark, tables_dir))
 
 
+def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: which brand and colors it was listed with, and from when to when."""
+    return reports.product_history(_items(spark, tables_dir))
+
+
 def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items that arrive after items of a later day."""
     return reports.late_row_report(_items(spark, tables_dir))
@@ -289,6 +296,11 @@ def store_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.top_items_from_store(read_table(spark, tables_dir, "store_snapshot"))
 
 
+def stale_store_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store keys whose day or color has no listings any more."""
+    return store.stale_keys(read_table(spark, tables_dir, "store_snapshot"), _items(spark, tables_dir))
+
+
 def store_upsert(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Merge listings into a store dump and write the new store state as one table."""
     listing_items = _items(spark, tables_dir)
@@ -319,6 +331,20 @@ def answer_lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _answered(spark, tables_dir).select("request_id", "status", "body")
 
 
+def answer_requests_from_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status and JSON body of every logged lookup request, from the stored views alone."""
+    answers = store.answers_from_store(read_table(spark, tables_dir, "store_snapshot"))
+    answered = api.answer_requests(read_table(spark, tables_dir, "lookup_requests"), answers)
+    return answered.select("request_id", "status", "body")
+
+
+def color_lookup_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client, colors asked for in the wrong case or with edge spaces, and the color to ask for instead."""
+    requests = read_table(spark, tables_dir, "client_requests").where(F.col("endpoint") == api.COLOR_PATH)
+    asked = requests.select("client", query_argument(F.col("query"), "color").alias("asked"))
+    return reports.color_lookup_misses(asked, views.color_member_counts(views.color_index(_items(spark, tables_dir))))
+
+
 def lookup_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per path and status."""
     return api.status_summary(_answered(spark, tables_dir))
