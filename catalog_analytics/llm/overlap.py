@@ -39,7 +39,7 @@ from catalog_analytics.session import work_dir
 DELETION_SIZE = 24  # largest set whose segments are indexed with their one-deletion neighbourhoods
 SMALL_GROUP = 64  # largest group whose unconnected pairs are listed
 BLOCK = 1024  # sets of a larger group that are compared at once with as many others
-SKETCH_BITS = 1024
+SKETCH_BITS = 1024  # smallest sketch; longer sets have longer ones
 FILTER_BITS = 1 << 24
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
@@ -123,12 +123,18 @@ def signatures(grams: np.ndarray, threshold: Threshold) -> np.ndarray:
     return np.unique(np.concatenate(found)).astype(np.int64) if found else np.empty(0, np.int64)
 
 
-def sketch(grams: np.ndarray) -> np.ndarray:
-    """For each of ``SKETCH_BITS`` buckets whether it holds an odd number of n-grams.
+def sketch_bits(size: int) -> int:
+    """About one bit for each n-gram, as a power of two: enough to tell apart sets of any size."""
+    return max(SKETCH_BITS, 1 << (size - 1).bit_length())
 
-    Two sets differ in at least as many n-grams as their sketches do in bits.
+
+def sketch(grams: np.ndarray, bits: int) -> np.ndarray:
+    """For each of ``bits`` buckets whether it holds an odd number of n-grams.
+
+    Two sets differ in at least as many n-grams as their sketches do in bits. A sketch
+    whose halves are combined by exclusive or is the set's sketch of half the length.
     """
-    odd = np.bincount((grams % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    odd = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -286,7 +292,7 @@ def _candidate_sets(texts: DataFrame, members: DataFrame, groups: DataFrame, n:
             ends = np.cumsum([0, *map(len, own)], dtype=np.int32)
             columns = [
                 pa.array([set_id(grams) for grams in own], pa.int64()),
-                pa.array([sketch(grams) for grams in own], pa.list_(pa.int64())),
+                pa.array([sketch(grams, sketch_bits(len(grams))) for grams in own], pa.list_(pa.int64())),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.uint64), *own]).view(np.int64))),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["set", "sketch", "grams"])
@@ -300,15 +306,25 @@ def _differences(threshold: Threshold, united: Column | np.ndarray) -> Column |
     return (threshold.parts - threshold.least) * united / (threshold.parts + threshold.least)
 
 
+def _apart(one: str, two: str) -> Column:
+    """In how many bits two sketches differ, at the length of the shorter one; one may be twice as long."""
+
+    def cut(own: str, other: str) -> Column:
+        half = F.size(other)
+        folded = F.zip_with(F.slice(own, 1, half), F.slice(own, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(own) == 2 * half, folded).otherwise(F.col(own))
+
+    differ = F.zip_with(cut(one, two), cut(two, one), lambda x, y: F.coalesce(F.bit_count(x.bitwiseXOR(y)), F.lit(0)))
+    return F.aggregate(differ, F.lit(0), lambda total, bits: total + bits)
+
+
 def _verify(pairs: DataFrame, sets: DataFrame, threshold: Threshold, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The linked ones of ``pairs (a, b)``. Sketches rule most others out before any n-grams move."""
     short = sets.select("set", "sketch", F.size("grams").alias("size"))
     one = short.select(F.col("set").alias("a"), F.col("sketch").alias("sketch_a"), F.col("size").alias("size_a"))
     two = short.select(F.col("set").alias("b"), F.col("sketch").alias("sketch_b"), F.col("size").alias("size_b"))
-    apart = F.aggregate(
-        F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits
-    )
-    close = apart <= _differences(threshold, F.col("size_a") + F.col("size_b"))
+    alike = threshold.parts * F.least("size_a", "size_b") >= threshold.least * F.greatest("size_a", "size_b")
+    close = alike & (_apart("sketch_a", "sketch_b") <= _differences(threshold, F.col("size_a") + F.col("size_b")))
     likely = store(pairs.join(one, "a").join(two, "b").filter(close).select("a", "b"))
 
     grams = _mark(sets.select("set", "grams"), "set", likely.select("a").union(likely.select("b")), store).filter("listed").select("row.*")
@@ -342,7 +358,7 @@ def _compare_blocks(members: DataFrame, sets: DataFrame, threshold: Threshold, s
         ids, component = group["set"].to_numpy(np.int64), group["component"].to_numpy(np.int64).copy()
         grams = [np.asarray(own, np.int64).view(np.uint64) for own in group["grams"]]
         sizes = np.array([len(own) for own in grams])
-        sketches = np.stack([sketch(own) for own in grams]).view(np.uint64)  # signed values would count as absolute
+        sketches = np.stack([sketch(own, SKETCH_BITS) for own in grams]).view(np.uint64)  # signed values would count as absolute
         found = []
         for k in range(len(ids)):
             apart = np.bitwise_count(sketches[k + 1 :] ^ sketches[k]).sum(axis=1)

@@ -87,3 +87,16 @@ def test_one_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert overlap.similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_texts_on_both_sides_of_a_sketch_length(spark):
+    words = [f"w{k}" for k in range(1150)]
+    rows = [(1, " ".join(words[:1000])), (2, " ".join(words[:1100])), (3, " ".join(words[500:1150])), (4, " ".join(reversed(words)))]
+    found = overlap.similar_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {row.doc_id: row.component_id for row in found.collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
+
+
+def test_sketch_folds_to_half_its_length():
+    grams = overlap.ngrams(" ".join(f"w{k}" for k in range(1500)), 5)
+    long, short = overlap.sketch(grams, 2048), overlap.sketch(grams, 1024)
+    assert (long[:16] ^ long[16:]).tolist() == short.tolist()
