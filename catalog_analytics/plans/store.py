@@ -14,7 +14,7 @@ over the union of old and new entries, keyed by store key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_analytics.functions.instants import accepted_instant
@@ -24,7 +24,14 @@ from catalog_analytics.operators.argmax import arg_max
 from catalog_analytics.operators.topk import top_k
 from catalog_analytics.plans.api import BRANDS_PATH, COLOR_PATH, RECENT_PATH, answer_table
 from catalog_analytics.plans.items import ITEMS_CTE_SQL
-from catalog_analytics.plans.views import DEFAULT_TOP, color_items_json
+from catalog_analytics.plans.views import (
+    DEFAULT_TOP,
+    brand_count_map,
+    brand_counts_per_day,
+    color_index,
+    color_items_json,
+    latest_item_per_day,
+)
 from catalog_analytics.sources.schemas import (
     BRAND_KEY_PREFIX,
     COLOR_KEY_PREFIX,
@@ -172,22 +179,21 @@ def upsert_store(store: DataFrame, latest: DataFrame, counts: DataFrame, members
     )
     recent = arg_max(old_recent.unionByName(new_recent), ["store_key"], [F.col("_at"), F.col("_old")], ["value"])
 
-    # Brand: sum per (key, brand); keep the old text of keys with nothing new.
+    # Brand: sum per (key, brand); the old text, once per key, is for keys with nothing new.
     old_brand = store.where(is_brand).select("store_key", "value")
     old_counts = old_brand.select(
-        "store_key", F.explode_outer(F.from_json("value", _BRAND_COUNTS_TYPE)).alias("brand", "item_count"),
-        F.col("value").alias("_old_value"), F.lit(False).alias("_new"),
+        "store_key", F.explode(F.from_json("value", _BRAND_COUNTS_TYPE)).alias("brand", "item_count"), F.lit(False).alias("_new")
     )
     new_counts = counts.select(
-        F.concat(F.lit(BRAND_KEY_PREFIX), "day").alias("store_key"), "brand", "item_count",
-        _null_text().alias("_old_value"), F.lit(True).alias("_new"),
+        F.concat(F.lit(BRAND_KEY_PREFIX), "day").alias("store_key"), "brand", "item_count", F.lit(True).alias("_new")
     )
     summed = old_counts.unionByName(new_counts).groupBy("store_key", "brand").agg(
-        F.sum("item_count").alias("item_count"), F.max("_old_value").alias("_old_value"), F.max("_new").alias("_new"),
+        F.sum("item_count").alias("item_count"), F.max("_new").alias("_new")
     )
-    entry = F.when(F.col("brand").isNotNull(), F.struct("item_count", "brand"))
-    per_key = summed.groupBy("store_key").agg(
-        F.sort_array(F.collect_list(entry), asc=False).alias("_entries"),
+    entries = summed.select("store_key", F.struct("item_count", "brand").alias("_entry"), "_new", _null_text().alias("_old_value"))
+    old_texts = old_brand.select("store_key", F.lit(None).alias("_entry"), F.lit(False).alias("_new"), F.col("value").alias("_old_value"))
+    per_key = entries.unionByName(old_texts).groupBy("store_key").agg(
+        F.sort_array(F.collect_list("_entry"), asc=False).alias("_entries"),
         F.max("_new").alias("_new"), F.max("_old_value").alias("_old_value"),
     )
     merged = F.to_json(F.map_from_entries(F.transform("_entries", lambda e: F.struct(e["brand"], e["item_count"]))))
@@ -209,6 +215,41 @@ def upsert_store(store: DataFrame, latest: DataFrame, counts: DataFrame, members
     )
 
 
+def withdrawal_changes(items: DataFrame, withdrawn: Column) -> DataFrame:
+    """The store changes that take the ``withdrawn`` items out of the three views.
+
+    Rows ``store_key, kind, member, action, value``: ``set`` gives a key its new value,
+    ``delete`` removes a key or, with ``member``, one member. Only days and payloads of
+    withdrawn items are looked at.
+    """
+    flagged = items.withColumn("_out", F.coalesce(withdrawn, F.lit(False)))
+    out, rest = flagged.where("_out"), flagged.where("not _out")
+    days = out.select("day").distinct()
+
+    def day_values(some: DataFrame) -> DataFrame:
+        touched = some.join(days, "day", "left_semi")
+        counts = brand_count_map(brand_counts_per_day(touched))
+        return recent_entries(latest_item_per_day(touched)).unionByName(brand_entries(counts)).select("store_key", "value")
+
+    before, after = day_values(flagged), day_values(rest).withColumnRenamed("value", "new_value")
+    changed = before.join(after, "store_key", "left").where(~F.col("value").eqNullSafe(F.col("new_value")))
+    values = changed.select(
+        "store_key", F.lit("string").alias("kind"), _null_text().alias("member"),
+        F.when(F.col("new_value").isNull(), "delete").otherwise("set").alias("action"), F.col("new_value").alias("value"),
+    )
+    gone = out.join(rest.select("payload").distinct(), "payload", "left_anti")
+    members = color_entries(color_index(gone)).select("store_key", "kind", "member", F.lit("delete").alias("action"), "value")
+    return values.unionByName(members)
+
+
+def apply_changes(store: DataFrame, changes: DataFrame) -> DataFrame:
+    """``store`` after ``changes`` as :func:`withdrawal_changes` gives them."""
+    touched = changes.select(F.col("store_key").alias("_key"), F.col("member").alias("_member"))
+    same = (F.col("store_key") == F.col("_key")) & F.col("member").eqNullSafe(F.col("_member"))
+    new = changes.where(F.col("action") == "set").withColumn("score", _null_score())
+    return store.join(touched, same, "left_anti").select(*STORE_COLUMNS).unionByName(new.select(*STORE_COLUMNS))
+
+
 STORE_RECENT_ITEMS_SQL = """
 SELECT substr(store_key, 14) AS day,
        json_extract_string(value, '$.dateAdded') AS dateAdded, json_extract_string(value, '$.id') AS id,

@@ -20,6 +20,7 @@ from catalog_analytics.functions.text import query_argument
 from catalog_analytics.plans import api, items as items_plan, lookups, messages, reports, store, views
 from catalog_analytics.session import work_dir
 from catalog_analytics.sources import messages as topics
+from catalog_analytics.sources.folders import replace_table
 from catalog_analytics.sources.schemas import DAY_TOPIC
 from catalog_analytics.sources.tables import read_table
 
@@ -302,7 +303,7 @@ def stale_store_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_upsert(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """Merge listings into a store dump and write the new store state as one table."""
+    """Merge listings into a store dump; the result replaces the store at ``output_path`` in one step."""
     listing_items = _items(spark, tables_dir)
     merged = store.upsert_store(
         read_table(spark, tables_dir, "store_snapshot"),
@@ -310,8 +311,24 @@ def store_upsert(spark: SparkSession, tables_dir: str, output_path: str | None =
         views.brand_counts_per_day(listing_items),
         views.color_index(listing_items),
     )
-    table = output_path or work_dir(spark, "store-upsert")
-    return _written(merged, table, sort_by="store_key")
+    return replace_table(merged.sortWithinPartitions("store_key"), output_path or work_dir(spark, "store-upsert"))
+
+
+def withdraw_feed_day(
+    spark: SparkSession, tables_dir: str, received: str = DEFAULT_LOOKUP_DAY, output_path: str | None = None
+) -> DataFrame:
+    """Undo a faulty delivery: the store changes that remove all listings received on one UTC date.
+
+    The store at ``output_path`` is replaced in one step by the state after the changes.
+    """
+    folder = output_path or work_dir(spark, "withdraw-feed-day")
+    listing_items = _items(spark, tables_dir, keep=("ingested_at",))
+    start = F.to_timestamp(F.lit(f"{received}T00:00:00Z"))
+    on_day = (F.col("ingested_at") >= start) & (F.col("ingested_at") < start + F.expr("INTERVAL 24 HOURS"))
+    changes = _written(store.withdrawal_changes(listing_items, on_day), f"{folder}/changes")
+    before = replace_table(_store_entries(listing_items), f"{folder}/store")
+    replace_table(store.apply_changes(before, changes).sortWithinPartitions("store_key"), f"{folder}/store")
+    return changes
 
 
 # The lookup service.
