@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from catalog_analytics.plans import ingest
-from catalog_analytics.sources.csv_files import read_catalog_csv
+from catalog_analytics.sources.csv_files import read_catalog_csv, read_feed_csv
 
 HEADER = "id,dateAdded,dateUpdated,asins,brand,categories,primaryCategories,colors"
 
@@ -55,3 +55,11 @@ def test_end_to_end_store(spark):
     assert entries[("event:Recent:2021-05-04", None)].value.startswith('{"dateAdded":"2021-05-04T13:00:00Z","id":"d1"')
     assert ("event:Color: Blue", '{"dateAdded":"2021-05-04T04:00:00Z","id":"d9","brand":"Alder ","colors":" Blue,"}') \
         in entries
+
+
+def test_feed_in_another_dialect(spark):
+    folder = tempfile.mkdtemp(prefix="feed-test-")
+    with open(os.path.join(folder, "feed.csv"), "w", encoding="utf-8", newline="") as handle:
+        handle.write("a;;'';'x;y';'it''s';\"q\", \\n;' two\r\nlines ';é\n;;;;;;;\n;;;;;;;\n")
+    rows = [tuple(row) for row in read_feed_csv(spark, folder, sep=";", quote="'").collect()]
+    assert rows == [("a", None, "", "x;y", "it's", '"q", \\n', " two\r\nlines ", "é"), (None,) * 8, (None,) * 8]
