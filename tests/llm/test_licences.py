@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 from catalog_analytics.llm import licences
 
 
@@ -30,3 +32,19 @@ def test_every_template_finds_itself_and_long_texts_are_cheap(spark):
 def test_dice_below_the_threshold_is_no_match(spark):
     # Six template bigrams, of which the line shares three of its six: 2 * 3 / 12.
     assert scan(spark, ["released under the mit of old times"]) == {}
+
+
+def test_notices_within_longer_lines_and_texts(spark):
+    mit = "\n".join(textwrap.wrap(licences.TEMPLATES["MIT text"], 70))
+    wrapped = "\n".join(textwrap.wrap(licences.TEMPLATES["GPL header"], 60))
+    found = scan(spark, [
+        "Copyright (c) 2020 Example Inc. All rights reserved.",
+        f"MIT License\n\nCopyright (c) 2020 Example Inc.\n\n{mit}",
+        "#!/bin/sh\n# Copies the files of a day.\n" + textwrap.indent(wrapped, "# ") + "\nset -e\n" + "cp from to\n" * 300,
+    ])
+    assert found == {(0, 1): ("All rights reserved", 1.0), (1, 0): ("MIT text", 1.0), (2, 0): ("GPL header", 1.0)}
+
+
+def test_a_line_may_name_several_licences(spark):
+    docs = spark.createDataFrame([(1, "Code: released under the MIT License. Texts: licensed under CC BY 4.0. All rights reserved.")], "doc_id int, text string")
+    assert {row.licence for row in licences.scan(docs).collect()} == {"MIT notice", "CC-BY-4.0 notice", "All rights reserved"}
