@@ -7,6 +7,10 @@ That leaves few edges which point in diverse directions, so a beam search from t
 centre reaches the surroundings of any query in a few steps. Every query searches
 every shard, and the best results of all shards are ranked by their exact cosine.
 
+Equal vectors are one point of a graph, however many there are: copies would fill each
+other's edges and cut off all else. A point keeps its smallest ids, as many as a query can
+ask for.
+
 Shards have a fixed size; more vectors mean more shards, not larger ones. Vectors that
 are null, zero, or hold null or non-finite components take no part.
 """
@@ -141,36 +145,43 @@ def nearest(
     """
     spark, folder = vectors.sparkSession, work_dir(vectors.sparkSession, "neighbours")
     usable = _usable(vectors, id_col, vector_col)
-    shards = max(1, math.ceil(usable.count() / shard_size))
-    kind = "shard int, start int, ids binary, vectors binary, edges binary"
+    # The filter on a rank lets each task keep only its own first ids before the shuffle. One more than k, as a query's own id is no result.
+    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+    points = usable.withColumn("place", place).filter(F.col("place") <= k + 1).groupBy("vector").agg(F.sort_array(F.collect_set("id")).alias("ids"))
+    shards = max(1, math.ceil(usable.agg(F.count_distinct(F.xxhash64("vector"))).first()[0] / shard_size))
+    kind = "shard int, start int, ids binary, copies binary, vectors binary, edges binary"
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
         own = np.stack(shard["vector"].to_list())
         edges, start = build_graph(_unit(own))
-        ids = shard["id"].to_numpy(np.int64)
+        ids, copies = np.concatenate(shard["ids"].to_list()).astype(np.int64), shard["ids"].map(len).to_numpy(np.int64)
         return pd.DataFrame({
-            "shard": [shard["shard"].iloc[0]], "start": [start], "ids": [ids.tobytes()],
+            "shard": [shard["shard"].iloc[0]], "start": [start], "ids": [ids.tobytes()], "copies": [copies.tobytes()],
             "vectors": [own.tobytes()], "edges": [edges.astype(np.int32).tobytes()],
         })
 
-    dealt = usable.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
+    dealt = points.withColumn("shard", F.pmod(F.xxhash64(F.get("ids", F.lit(0))), F.lit(shards)).cast("int"))
     dealt.groupBy("shard").applyInPandas(build, kind).write.parquet(f"{folder}/graphs")
 
     def search(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in pairs:
             for row in batch.itertuples():
-                ids = np.frombuffer(row.ids, np.int64)
-                own = np.frombuffer(row.vectors, np.float64).reshape(len(ids), -1)
-                edges = np.frombuffer(row.edges, np.int32).reshape(len(ids), -1).astype(np.int64)
+                ids, copies = np.frombuffer(row.ids, np.int64), np.frombuffer(row.copies, np.int64)
+                own = np.frombuffer(row.vectors, np.float64).reshape(len(copies), -1)
+                edges = np.frombuffer(row.edges, np.int32).reshape(len(copies), -1).astype(np.int64)
                 asked, wanted = np.asarray(row.queries, np.int64), np.stack(row.wanted)
                 found, _ = beam_search(_unit(own), edges, row.start, _unit(wanted), BEAM)
                 found = found[:, : 4 * k + 1]
                 near = own[found]
                 lengths = np.sqrt((near * near).sum(axis=2)) * np.sqrt((wanted * wanted).sum(axis=1))[:, None]
                 score = np.einsum("qkd,qd->qk", near, wanted) / lengths
-                real = (found >= 0) & (ids[found] != asked[:, None])
-                which = np.nonzero(real)
-                yield pd.DataFrame({"query_id": asked[which[0]], "vec_id": ids[found][real], "score": score[real]})
+                which = np.nonzero(found >= 0)
+                point = found[which]
+                times, ends = copies[point], np.cumsum(copies)
+                # Each point found gives one row for each of its ids.
+                back = np.repeat(np.cumsum(times), times) - np.arange(times.sum())
+                rows = pd.DataFrame({"query_id": np.repeat(asked[which[0]], times), "vec_id": ids[np.repeat(ends[point], times) - back], "score": np.repeat(score[which], times)})
+                yield rows[rows["query_id"] != rows["vec_id"]]
 
     graphs = spark.read.schema(kind).parquet(f"{folder}/graphs")
     wanted = _usable(queries, id_col, vector_col)

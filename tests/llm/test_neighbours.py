@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from catalog_analytics.llm import neighbours
 
@@ -33,6 +34,25 @@ def test_recall_over_several_shards(spark):
     assert len(lists) == 60 and hits >= 0.9 * 300
 
 
+@pytest.mark.parametrize("above_zero", [False, True])
+def test_a_third_of_the_vectors_is_equal(spark, above_zero):
+    rng = np.random.default_rng(3)
+    # Rounding puts a vector's distance to itself on either side of zero.
+    units = neighbours._unit(rng.normal(size=(200, 24)).astype(np.float32).astype(float))
+    copy = next(u for u in units if (1 - np.einsum("d,d->", u, u) > 0) == above_zero)
+    points = np.concatenate([rng.normal(size=(800, 24)), np.tile(copy, (400, 1))]).astype(np.float32)[rng.permutation(1200)]
+    rows = [(k, point.tolist(), 0) for k, point in enumerate(points)]
+    lists = found(spark, rows, rows[::20], shard_size=700)
+    exact = points.astype(float)
+    lengths = np.linalg.norm(exact, axis=1)
+    hits = 0
+    for query, near in lists.items():
+        cosines = np.round(exact @ exact[query] / lengths / lengths[query], 12)
+        cosines[query] = -2
+        hits += len({k for k, _ in near} & set(np.lexsort((np.arange(1200), -cosines))[:5].tolist()))
+    assert len(lists) == 60 and hits >= 0.95 * 300
+
+
 def test_unusable_vectors_ties_and_few_candidates(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0], 0), (4, [0.0, 2.0], 0), (3, [0.0, 1.0], 0), (5, None, 0), (6, [0.0, 0.0], 0), (7, [nan, 1.0], 0), (8, [inf, 1.0], 0), (9, [None, 1.0], 0)]
