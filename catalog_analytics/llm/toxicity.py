@@ -1,13 +1,13 @@
 """Toxicity scores of texts whose insults may be disguised.
 
 A disguised word is read as a noisy copy of a plain one: letters replaced by look-
-alikes (``1d10t``), letters set apart (``i d i o t``) or repeated (``idiooot``). Every
+alikes (``1d10t``), letters set apart (``i d i o t``) or repeated (``idiooot``, ``iiddiioott``). Every
 reading of it is a path through a lattice of characters; the Viterbi algorithm finds
 the path that is most probable under a letter-trigram model of the corpus, less the
 cost of each change. The restored words are then scored by a boosted list of words
 and word beginnings, learned from labelled texts.
 
-Plain words have a single path and are taken as they are. The letter model counts
+Words without doubled letters have a single path and are taken as they are. The letter model counts
 all texts given; only the word list is fitted on a bounded sample. Null, empty and
 wordless texts get the score of a text in which nothing was found.
 """
@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
@@ -37,12 +38,15 @@ CHANGE_COST = 0.5  # of reading one character as another or dropping a repetitio
 GAP_COST = 1.0  # of keeping a gap between two letters set apart
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1_000, 3_000  # most labelled texts that the word list is fitted on
 ROUNDS = 60
+LONGEST_WORD = 40  # in letters, repetitions not counted; longer tokens are links, keys or numbers
 _CACHED_TOKENS = 200_000
+_SETTLED_EVERY = 64  # steps after which the part that all readings share is set aside
 
 _PUNCTUATION = "\"'`´’‘“”„«»()[]{}<>.,;:?!¿¡…*#%&|/\\~^_-–—=+"
 _APART = regex.compile(r"(?<!\S)\S(?:[ ]\S){3,}(?!\S)")
 _SEPARATED = regex.compile(r"[\p{L}\p{N}@$](?:[.\-_*·][\p{L}\p{N}@$]){2,}")
-_REPEATED = regex.compile(r"(\p{L})\1\1")
+_REPEATED = regex.compile(r"(\p{L})\1")
+_RUN = regex.compile(r"(.)\1+")
 _DISGUISED = regex.compile(r"(?=.*\p{L})[\p{L}" + regex.escape("".join(LOOKALIKES)) + r"]+")
 
 
@@ -95,8 +99,14 @@ def restore(noisy: str, model: LetterModel) -> str:
                     following[x, y] = (now, read + letters)
         states = following
 
-    i, n = 0, len(noisy)
+    i, n, steps, settled = 0, len(noisy), 0, []
     while i < n:
+        steps += 1
+        if steps % _SETTLED_EVERY == 0:
+            # All readings go on from here, so a long row is read as one and the lattice stays small.
+            same = commonprefix([read for _, read in states.values()])
+            settled.append(same)
+            states = {last: (cost, read[len(same) :]) for last, (cost, read) in states.items()}
         run = i + 1
         while run < n and noisy[run] == noisy[i]:
             run += 1
@@ -105,10 +115,10 @@ def restore(noisy: str, model: LetterModel) -> str:
         else:
             readings = [(c, CHANGE_COST) for c in LOOKALIKES.get(noisy[i], "")] or [(noisy[i], 0.0)]
             length = run - i
-            extend([(c * k, cost + CHANGE_COST * (k != length)) for c, cost in readings for k in ((length,) if length < 3 else (1, 2))])
+            extend([(c * k, cost + CHANGE_COST * (k != length)) for c, cost in readings for k in ((1,) if length == 1 else (1, 2))])
         i = run
     extend([(" ", 0.0)])
-    return min(states.values())[1].strip()
+    return ("".join(settled) + min(states.values())[1]).strip()
 
 
 class Reader:
@@ -116,31 +126,29 @@ class Reader:
 
     def __init__(self, model: LetterModel) -> None:
         self.model = model
-        self.known: dict[str, str] = {}
+        self.known: dict[str, tuple[str, ...]] = {}
 
-    def word(self, token: str) -> str:
+    def read(self, token: str) -> tuple[str, ...]:
+        """The plain words of a token: one, or more if it is a row of letters set apart by marks."""
         bare = token.strip(_PUNCTUATION)
         if bare.endswith(("$$", "@@")):
             bare = bare.rstrip("$@")  # decoration, not letters
         if bare.isalpha() and not _REPEATED.search(bare):
-            return bare
-        if len(bare) > 40:
-            return bare  # longer than any word: a link, a key or a number
+            return (bare,)
         if _SEPARATED.fullmatch(bare):
-            return restore(" ".join(regex.findall(r"[^.\-_*·]", bare)), self.model)
-        if _REPEATED.search(bare) or _DISGUISED.fullmatch(bare):
-            return restore(bare, self.model)
-        return bare
+            return tuple(restore(" ".join(regex.findall(r"[^.\-_*·]", bare)), self.model).split())
+        if len(_RUN.sub(r"\1", bare)) <= LONGEST_WORD and (_REPEATED.search(bare) or _DISGUISED.fullmatch(bare)):
+            return (restore(bare, self.model),)
+        return (bare,)
 
     def words(self, text: str | None) -> set[str]:
         lower = (text or "").lower()
         tokens, known = set(lower.split()), self.known
         for token in tokens.difference(known):
-            known[token] = self.word(token)
-        found = set(map(known.__getitem__, tokens))
+            known[token] = self.read(token)
+        found = {word for token in tokens for word in known[token]}
         for apart in _APART.findall(lower):
-            # A long row of single letters is read piece by piece, so the lattice stays small.
-            found.update(word for start in range(0, len(apart), 120) for word in restore(apart[start : start + 120].strip(), self.model).split())
+            found.update(restore(apart, self.model).split())
         trim(known, _CACHED_TOKENS)
         return found
 

@@ -31,11 +31,19 @@ def model(spark):
     return letters, toxicity.learn_words(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), letters)
 
 
-@pytest.mark.parametrize("noisy", ["1d10t", "IDIOT!!!", "idiooot", "i d i o t", "i.d.i.o.t", "1 d i 0 t"])
+@pytest.mark.parametrize("noisy", ["1d10t", "IDIOT!!!", "idiooot", "i d i o t", "i.d.i.o.t", "1 d i 0 t", "iiddiioott", "idi" + "o" * 60 + "t"])
 def test_disguises_are_read(model, noisy):
     assert "idiot" in toxicity.Reader(model[0]).words(f"you are an {noisy}")
 
 
+@pytest.mark.parametrize("mark", [" ", "."])
+@pytest.mark.parametrize("before", range(11, 19))
+def test_long_rows_of_letters_are_read_as_one(model, before, mark):
+    row = "talk" * before + "idiot" + "talk" * 9
+    assert "idiot" in toxicity.restore(" ".join(row), model[0])
+    assert any("idiot" in word for word in toxicity.Reader(model[0]).words(mark.join(row)))
+
+
 def test_plain_words_are_left_alone(model):
     assert toxicity.Reader(model[0]).words("Some good books, 1999 and 3rd") >= {"some", "good", "books", "and", "1999"}
 
