@@ -191,6 +191,11 @@ def similar_texts(
     ``n_shingles`` is the size of the text's set of word n-grams; ``component_id`` the
     smallest id among the texts that a chain of links reaches, itself included.
     """
+    return _grouped(docs, id_col, text_col, n, threshold).drop("set").withColumnRenamed("id", id_col)
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, n: int, threshold: Threshold) -> DataFrame:
+    """One row per input row: ``id, set, n_shingles, component_id``; ``set`` tells apart texts that share an id."""
     store = _Store(docs)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
@@ -235,7 +240,7 @@ def similar_texts(
     pairs = small.withColumnRenamed("set", "a").join(other, "signature").filter((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")))
     later = _verify(pairs.select("a", "b").distinct(), sets, threshold, store).union(_compare_blocks(large, sets, threshold, store))
     labels = connected(store(links.union(later)), store)
-    return _name_components(members, labels).withColumnRenamed("id", id_col)
+    return _name_components(members, labels)
 
 
 def keep_first(
@@ -243,18 +248,29 @@ def keep_first(
 ) -> DataFrame:
     """``docs`` with one row of each group of similar texts: that with the smallest id.
 
-    Of rows that repeat an id and its text one stays. Rows without an id stay.
+    Of rows that repeat an id and its text one stays. Rows of one id with unlike texts are
+    judged each by its own text. Rows without an id stay.
     """
     store = _Store(docs)
-    found = store(similar_texts(docs, id_col, text_col, n, threshold))
-    later = found.filter(F.col(id_col) != F.col("component_id")).select(id_col)
-    repeated = found.filter(F.col(id_col).isNotNull()).groupBy(id_col).count().filter("count > 1").select(id_col)
+    found = store(_grouped(docs, id_col, text_col, n, threshold))
+    later = found.filter("id != component_id").select("id", "set").distinct()
+    dropped = later.select(F.col("id").alias(id_col)).distinct()
+    repeated = found.filter("id is not null").groupBy("id").count().filter("count > 1").select(F.col("id").alias(id_col))
     # Only rows in doubt are joined; the others, most of the table, stay where they are.
-    marked = _mark(docs, id_col, later.union(repeated), store)
-    checked = marked.filter("listed").select("row.*").join(later.distinct(), id_col, "left_anti").select(docs.columns)
+    marked = _mark(docs, id_col, dropped.union(repeated), store)
+    doubtful = marked.filter("listed").select("row.*")
+    checked = doubtful.join(dropped, id_col, "left_anti").select(docs.columns)
     if not repeated.isEmpty():
+
+        @F.pandas_udf("long")
+        def set_of(texts: pd.Series) -> pd.Series:
+            sets = (ngrams(text, n) for text in texts)
+            return pd.Series([set_id(grams) if len(grams) else None for grams in sets], dtype="Int64")
+
         once = checked.join(repeated, id_col, "left_anti").select(docs.columns)
-        checked = once.union(checked.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col]).select(docs.columns))
+        several = doubtful.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col]).select(docs.columns)
+        judged = several.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), set_of(text_col).alias("set"))
+        checked = once.union(judged.join(later, ["id", "set"], "left_anti").select("row.*"))
     return marked.filter("not listed").select("row.*").union(checked)
 
 
@@ -374,9 +390,9 @@ def _compare_blocks(members: DataFrame, sets: DataFrame, threshold: Threshold, s
 
 
 def _name_components(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """``id, n_shingles, component_id`` of all members."""
+    """``id, set, n_shingles, component_id`` of all members."""
     first = members.filter("set is not null").groupBy("set").agg(F.min("id").alias("first"))
     labelled = first.join(labels, first.set == labels.vertex, "left").select("set", "first", F.coalesce("component", "set").alias("component"))
     least = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
     named = labelled.join(least, "component").select("set", "component_id")
-    return members.join(named, "set", "left").select("id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    return members.join(named, "set", "left").select("id", "set", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))

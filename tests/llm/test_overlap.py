@@ -85,6 +85,13 @@ def test_one_of_each_group_stays(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [3, 9, 10, 11]
 
 
+def test_unlike_texts_of_one_id_are_judged_apart(spark):
+    text = " ".join(f"w{k}" for k in range(100))
+    rows = [(1, text), (5, text), (5, "a text that stands nowhere else"), (5, None), (7, "a text that stands nowhere else")]
+    kept = overlap.keep_first(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(row.doc_id, row.text) for row in kept.collect()} == {rows[0], rows[2], rows[3]}
+
+
 def test_empty_table(spark):
     assert overlap.similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
