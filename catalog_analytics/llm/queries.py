@@ -7,7 +7,9 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_analytics.llm import byte_bpe, language, licences, mixing, neighbours, overlap, quality, sharding, token_counts, toxicity
+from catalog_analytics.llm import (
+    byte_bpe, hard_negatives, language, licences, merkle, mixing, neighbours, overlap, quality, sharding, token_counts, toxicity,
+)
 from catalog_analytics.session import work_dir
 from catalog_analytics.sources.tables import read_table
 
@@ -126,3 +128,23 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     taken = mixing.take(sized, mix).select(F.col("row.key").alias("doc_id"), "row.source", "row.size", "copies")
     joined = taken.join(sources, taken.source.eqNullSafe(sources.source), "left")
     return joined.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place in a Merkle manifest by language, and a trial of it: one document in seven has a wrong length."""
+    docs = read_table(spark, tables_dir, "documents")
+    wrong = F.when(_fold("doc_id", 7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    leaf = lambda n_chars: merkle.leaf_digest("doc_id", "source", "lang", n_chars, "text")
+    proofs = merkle.manifest(docs.select("doc_id", "lang", leaf("n_chars").alias("leaf"), leaf(wrong).alias("shown")), "leaf", "lang", ["doc_id"])
+    proof = F.sha2(F.array_join(F.transform("steps", lambda step: step["digest"]), ""), 256)
+    found = proofs.select(
+        "row.doc_id", "leaf", "subroot", "root", proof.alias("proof_sha256"), merkle.folded(F.col("row.shown"), F.col("steps")).alias("folded_root")
+    )
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, where one label in seven is wrong."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", label), anchors=F.col("vec_id") % 100 == 0)
