@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_analytics.llm import (
-    byte_bpe, hard_negatives, language, licences, merkle, mixing, neighbours, overlap, quality, sharding, token_counts, toxicity,
+    byte_bpe, hard_negatives, language, licences, merkle, mixing, neighbours, ngram_scores, overlap, quality, sharding, token_counts, toxicity,
 )
 from catalog_analytics.session import work_dir
 from catalog_analytics.sources.tables import read_table
@@ -148,3 +148,10 @@ def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = read_table(spark, tables_dir, "embeddings")
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives.mine(vectors.withColumn("label", label), anchors=F.col("vec_id") % 100 == 0)
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log probability of each document under a model of word pairs, learned from nine tenths of them."""
+    held_out = F.coalesce(_fold("doc_id", 10) == 0, F.lit(False))
+    scored = ngram_scores.score(read_table(spark, tables_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
