@@ -32,6 +32,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(marker))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, hadoop_path = _fs(spark, path)
+    fs.mkdirs(hadoop_path)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder its final name in one step, so that readers see all of it or nothing."""
+    fs, hadoop_path = _fs(spark, source)
+    if not fs.rename(hadoop_path, _fs(spark, target)[1]):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def numbers(names: list[str], prefix: str) -> list[int]:
     """The numbers of the folders named ``prefix<number>``, ascending."""
     return sorted(int(name[len(prefix):]) for name in names if name.startswith(prefix) and name[len(prefix):].isdigit())

@@ -1,49 +1,41 @@
-"""Streaming upkeep of the three views from a stream of listings.
+"""Streaming upkeep of the three views, as store entries, from a stream of listings.
 
 One source definition feeds one streaming query per view, each with its own
-checkpoint, so the views can be restarted, replayed and scaled independently:
-
-* Recent: a stateful ``max_by`` per day in update mode; each batch writes the
-  days whose winner changed. No watermark: a late row for any old day still
-  replaces that day's item when it wins, so no day is ever closed.
-* Brand: a stateful count per (day, brand) in update mode; each batch writes
-  the new totals of the pairs it touched. The state store is versioned with
-  the checkpoint, so a replayed batch recomputes the same totals.
-* Color: stateless; each batch writes its own distinct top ``k`` per color.
-  Because members are never deleted, the top ``k`` of the union of batch
-  top-``k`` sets is the top ``k`` of all rows, so no more than ``k`` members
-  per color per batch are ever stored.
-
-Every batch goes through ``foreachBatch`` into a batch-folder view table
-(:mod:`.batches`); readers fold committed batches, and :func:`compact_views`
-folds them into one snapshot. Folds are the views' own mergeable aggregates:
-arg-max for recent, greatest running total for brand, distinct top-``k`` for
-color.
+checkpoint, so the views can be restarted, replayed and scaled independently. A
+micro-batch is reduced to one change per key (the newest item of a day, the counts
+to add to a day's brands, the best members of a color) and merged into the entries
+it touches, in a table per view (:mod:`.keyed`). The tables are current after every
+batch and are read as they are. They also are the state: no row is kept elsewhere,
+and no day is ever closed, so a late row for an old day still counts and wins where
+it should.
+
+* Recent: greatest instant, first arrival on ties.
+* Brand: counts are added exactly once, as a replayed batch starts from the entries
+  that its first attempt found.
+* Color: only the best ``k`` members are stored. Members are never deleted, so the top
+  ``k`` of the stored and the new ones is the top ``k`` of all rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from catalog_analytics.functions.payload import PAYLOAD_FIELDS, decode_payload
 from catalog_analytics.plans import items as items_plan
-from catalog_analytics.plans import store, views
-from catalog_analytics.streaming import batches
+from catalog_analytics.plans import views
+from catalog_analytics.sources.schemas import BRAND_KEY_PREFIX, COLOR_KEY_PREFIX, RECENT_KEY_PREFIX
+from catalog_analytics.streaming import entries, keyed
 
 RECENT = "recent"
 BRAND = "brand"
 COLOR = "color"
 ALL_VIEWS = (RECENT, BRAND, COLOR)
 
-RECENT_SCHEMA = (
-    "day string, dateAdded string, id string, brand string, colors string, payload string, "
-    "added_at timestamp, seq bigint"
-)
 BRAND_SCHEMA = "day string, brand string, item_count bigint"
-COLOR_SCHEMA = "color string, payload string, score bigint, dateAdded string, id string, brand string"
 
 # Called after a batch's rows are written and before Spark records the batch
 # as done, with (view, batch_id); for metrics or alerting.
@@ -58,40 +50,27 @@ def checkpoint_dir(root: str, view: str) -> str:
     return f"{root}/checkpoints/{view}"
 
 
-def _fold_recent(df: DataFrame) -> DataFrame:
-    return views.latest_item_per_day(df).select(*[c.split()[0] for c in RECENT_SCHEMA.split(", ")])
+def _recent_changes(items: DataFrame) -> DataFrame:
+    return views.latest_item_per_day(items).select(entries.recent_key(F.col("day")), F.col("payload").alias("value"), "added_at", F.col("seq").alias("arrival"))
 
 
-def _fold_brand(df: DataFrame) -> DataFrame:
-    # Totals only grow, so the greatest total written for a pair is its current one.
-    return df.groupBy("day", "brand").agg(F.max("item_count").alias("item_count"))
+def _brand_changes(items: DataFrame) -> DataFrame:
+    return views.brand_counts_per_day(items).select(entries.brand_key(F.col("day")), "brand", "item_count")
 
 
-def _color_fold(k: int | None) -> Callable[[DataFrame], DataFrame]:
-    def fold(df: DataFrame) -> DataFrame:
-        top = views.top_items_per_color(df, k)
-        return top.select(*[c.split()[0] for c in COLOR_SCHEMA.split(", ")])
-    return fold
+def _color_changes(items: DataFrame, k: int | None) -> DataFrame:
+    best = views.top_items_per_color(views.color_members(items), k)
+    return best.select(entries.color_key(F.col("color")), F.col("payload").alias("member"), "score", F.lit(0).cast("long").alias("arrival"))
 
 
-def _folds(k: int | None) -> dict[str, tuple[Callable[[DataFrame], DataFrame], str]]:
+def _tables(k: int | None) -> dict[str, tuple[keyed.KeyedTable, Callable[[DataFrame], DataFrame]]]:
     return {
-        RECENT: (_fold_recent, RECENT_SCHEMA),
-        BRAND: (_fold_brand, BRAND_SCHEMA),
-        COLOR: (_color_fold(k), COLOR_SCHEMA),
+        RECENT: (entries.recent_table(), _recent_changes),
+        BRAND: (entries.brand_table(), _brand_changes),
+        COLOR: (entries.member_table(k), lambda items: _color_changes(items, k)),
     }
 
 
-def _sink(root: str, view: str, transform: Callable[[DataFrame], DataFrame], hook: BatchHook | None):
-    target = view_dir(root, view)
-
-    def write(batch_df: DataFrame, batch_id: int) -> None:
-        batches.write_batch(transform(batch_df), target, batch_id)
-        if hook is not None:
-            hook(view, batch_id)
-    return write
-
-
 def start_view_streams(listings: DataFrame, root: str, views_to_run: tuple[str, ...] = ALL_VIEWS,
                        k: int | None = views.DEFAULT_TOP, available_now: bool = True,
                        processing_time: str | None = None,
@@ -102,21 +81,21 @@ def start_view_streams(listings: DataFrame, root: str, views_to_run: tuple[str,
     the queries stop once the input present at start is processed; otherwise
     they run every ``processing_time`` until stopped.
     """
-    stream_items = items_plan.valid_items(listings)
-    plans = {
-        RECENT: (stream_items.groupBy("day").agg(
-            F.max_by(F.struct(*[F.col(c) for c in ("dateAdded", "id", "brand", "colors", "payload", "added_at", "seq")]),
-                     F.struct(F.col("added_at"), -F.col("seq"))).alias("_w")),
-                 lambda df: df.select("day", "_w.*")),
-        BRAND: (views.brand_counts_per_day(stream_items), lambda df: df),
-        COLOR: (stream_items, lambda df: _color_fold(k)(views.color_members(df))),
-    }
+    stream_items, tables = items_plan.valid_items(listings), _tables(k)
+
+    def sink(view: str) -> Callable[[DataFrame, int], None]:
+        table, changes = tables[view]
+
+        def write(items: DataFrame, batch_id: int) -> None:
+            keyed.update(view_dir(root, view), table, changes(items), batch_id)
+            if on_batch_written is not None:
+                on_batch_written(view, batch_id)
+        return write
+
     started = []
     for view in views_to_run:
-        plan, transform = plans[view]
-        writer = plan.writeStream.outputMode("update" if view != COLOR else "append")
-        writer = writer.option("checkpointLocation", checkpoint_dir(root, view)).queryName(f"catalog_{view}_view")
-        writer = writer.foreachBatch(_sink(root, view, transform, on_batch_written))
+        writer = stream_items.writeStream.option("checkpointLocation", checkpoint_dir(root, view))
+        writer = writer.queryName(f"catalog_{view}_view").foreachBatch(sink(view))
         if available_now:
             writer = writer.trigger(availableNow=True)
         elif processing_time:
@@ -131,28 +110,38 @@ def await_all(queries: list[StreamingQuery]) -> None:
         query.awaitTermination()
 
 
+def _stored(spark: SparkSession, root: str, view: str, k: int | None) -> DataFrame:
+    return keyed.read(spark, view_dir(root, view), checkpoint_dir(root, view), _tables(k)[view][0])
+
+
+def _rest(prefix: str) -> Column:
+    return F.substr(F.col("store_key"), F.lit(len(prefix) + 1))
+
+
 def read_view(spark: SparkSession, root: str, view: str, k: int | None = views.DEFAULT_TOP) -> DataFrame:
-    """A view as of its last committed batch."""
-    fold, schema = _folds(k)[view]
-    return batches.read_folded(spark, view_dir(root, view), checkpoint_dir(root, view), fold, schema)
+    """A view as rows, as of its last committed batch: a day's item, a brand's count on a day, or a color's member."""
+    rows = _stored(spark, root, view, k)
+    if view == BRAND:
+        return entries.brand_totals(rows).select(_rest(BRAND_KEY_PREFIX).alias("day"), "brand", "item_count")
+    fields = [F.col(f"_fields.{name}").alias(name) for name in PAYLOAD_FIELDS]
+    if view == RECENT:
+        decoded = rows.select("*", decode_payload(F.col("value")).alias("_fields"))
+        return decoded.select(_rest(RECENT_KEY_PREFIX).alias("day"), *fields, F.col("value").alias("payload"), "added_at", F.col("arrival").alias("seq"))
+    decoded = rows.select("*", decode_payload(F.col("member")).alias("_fields"))
+    return decoded.select(_rest(COLOR_KEY_PREFIX).alias("color"), F.col("member").alias("payload"), "score", *fields[:3])
 
 
 def compact_views(spark: SparkSession, root: str, views_to_compact: tuple[str, ...] = ALL_VIEWS,
-                  k: int | None = views.DEFAULT_TOP) -> dict[str, int | None]:
-    """Fold each view's committed batches into one snapshot."""
-    done = {}
+                  k: int | None = views.DEFAULT_TOP) -> None:
+    """Put each view's table, written by many batches, into one snapshot."""
     for view in views_to_compact:
-        fold, schema = _folds(k)[view]
-        done[view] = batches.compact(spark, view_dir(root, view), checkpoint_dir(root, view), fold, schema)
-    return done
+        keyed.compact(spark, view_dir(root, view), checkpoint_dir(root, view), _tables(k)[view][0])
 
 
 def read_store(spark: SparkSession, root: str, k: int | None = views.DEFAULT_TOP) -> DataFrame:
-    """The three stored views in the key-value store layout (color keys keep their top ``k``)."""
-    latest = read_view(spark, root, RECENT, k)
-    count_map = views.brand_count_map(read_view(spark, root, BRAND, k))
-    members = read_view(spark, root, COLOR, k)
-    return store.store_entries(latest, count_map, members)
+    """The entries of all three views in the key-value store layout (color keys hold their top ``k``)."""
+    strings = [entries.string_entries(_stored(spark, root, view, k)) for view in (RECENT, BRAND)]
+    return strings[0].unionByName(strings[1]).unionByName(entries.member_entries(_stored(spark, root, COLOR, k)))
 
 
 def read_top_items(spark: SparkSession, root: str, k: int | None = views.DEFAULT_TOP) -> DataFrame:

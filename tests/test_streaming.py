@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from catalog_analytics.plans import items, messages, views
+from catalog_analytics.plans import items, messages, store, views
 from catalog_analytics.sources import messages as topics
 from catalog_analytics.sources.schemas import DAY_TOPIC
 from catalog_analytics.streaming import batches, consumers
@@ -92,3 +92,11 @@ def test_recent_brand_consumer_counts_resends(spark):
     store = {r.store_key: r.value for r in consumers.recent_brand_store(spark, root).collect()}
     assert '"Alder":3' in store["event:Brand:2021-05-04"]
     assert '"id":"s2"' in store["event:Recent:2021-05-04"]
+
+
+def test_store_entries_equal_batch(spark, streamed):
+    root, edge, _ = streamed
+    batch_items = items.valid_items(edge)
+    top = views.top_items_per_color(views.color_index(batch_items))
+    expected = store.store_entries(views.latest_item_per_day(batch_items), views.brand_count_map(views.brand_counts_per_day(batch_items)), top)
+    assert collect_rows(stream_views.read_store(spark, root)) == collect_rows(expected)
