@@ -8,6 +8,8 @@ session, so any storage Spark can write to works.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -37,13 +39,36 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hadoop_path)
 
 
-def move_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder its final name in one step, so that readers see all of it or nothing."""
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder or file its final name in one step, so that readers see all of it or nothing."""
     fs, hadoop_path = _fs(spark, source)
     if not fs.rename(hadoop_path, _fs(spark, target)[1]):
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file."""
+    fs, hadoop_path = _fs(spark, path)
+    opened = fs.open(hadoop_path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(opened, "UTF-8")
+    finally:
+        opened.close()
+
+
+def write_text_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, which appears in one step. One that is there already stays as it is."""
+    fs, hadoop_path = _fs(spark, path)
+    if fs.exists(hadoop_path):
+        return
+    folder, _, name = path.rpartition("/")
+    aside = f"{folder}/_writing-{name}-{uuid.uuid4().hex}"
+    created = fs.create(_fs(spark, aside)[1])
+    created.write(bytearray(text.encode()))
+    created.close()
+    move(spark, aside, path)
+
+
 def numbers(names: list[str], prefix: str) -> list[int]:
     """The numbers of the folders named ``prefix<number>``, ascending."""
     return sorted(int(name[len(prefix):]) for name in names if name.startswith(prefix) and name[len(prefix):].isdigit())
