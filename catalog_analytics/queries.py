@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from catalog_analytics.functions.payload import decode_payload
 from catalog_analytics.functions.text import query_argument
-from catalog_analytics.plans import api, items as items_plan, lookups, messages, reports, store, views
+from catalog_analytics.plans import api, items as items_plan, lookups, messages, past_answers, reports, store, views
 from catalog_analytics.session import work_dir
 from catalog_analytics.sources import messages as topics
 from catalog_analytics.sources.folders import replace_table
@@ -333,14 +333,17 @@ def withdraw_feed_day(
 
 # The lookup service.
 
-def _answered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    listing_items = _items(spark, tables_dir)
+def _answers(requests: DataFrame, listing_items: DataFrame) -> DataFrame:
     answers = api.answer_table(
         views.latest_item_per_day(listing_items),
         views.brand_count_map(views.brand_counts_per_day(listing_items)),
         views.color_items_json(views.top_items_per_color(views.color_members(listing_items))),
     )
-    return api.answer_requests(read_table(spark, tables_dir, "lookup_requests"), answers)
+    return api.answer_requests(requests, answers)
+
+
+def _answered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _answers(read_table(spark, tables_dir, "lookup_requests"), _items(spark, tables_dir))
 
 
 def answer_lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,6 +351,14 @@ def answer_lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _answered(spark, tables_dir).select("request_id", "status", "body")
 
 
+def answers_at_request_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status and JSON body that every logged request got when it was made, and whether later listings have changed it."""
+    # Each view reads the items several times, so they are validated once and stored.
+    listing_items = _written(_items(spark, tables_dir, keep=("ingested_at",)), work_dir(spark, "received-items"))
+    requests = read_table(spark, tables_dir, "lookup_requests")
+    return past_answers.answers_at_request_time(requests, listing_items, _answers(requests, listing_items))
+
+
 def answer_requests_from_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status and JSON body of every logged lookup request, from the stored views alone."""
     answers = store.answers_from_store(read_table(spark, tables_dir, "store_snapshot"))
