@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from catalog_analytics.plans import ingest
-from catalog_analytics.sources.csv_files import read_catalog_csv, read_feed_csv
+from catalog_analytics.sources.csv_files import read_catalog_csv, read_feed_csv, read_lines
 
 HEADER = "id,dateAdded,dateUpdated,asins,brand,categories,primaryCategories,colors"
 
@@ -63,3 +63,18 @@ def test_feed_in_another_dialect(spark):
         handle.write("a;;'';'x;y';'it''s';\"q\", \\n;' two\r\nlines ';é\n;;;;;;;\n;;;;;;;\n")
     rows = [tuple(row) for row in read_feed_csv(spark, folder, sep=";", quote="'").collect()]
     assert rows == [("a", None, "", "x;y", "it's", '"q", \\n', " two\r\nlines ", "é"), (None,) * 8, (None,) * 8]
+
+
+def test_large_files_are_read_in_blocks(spark, tmp_path):
+    # Made-up lines of all lengths, some longer than a block, with both kinds of line ends.
+    files = {f"f{k}.csv": [f"{k}-{n}" + "x" * (n * 37 % 400) for n in range(60 + k)] for k in range(3)} | {"empty.csv": []}
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes(b"".join(line.encode() + (b"\r\n" if len(line) % 2 else b"\n") for line in lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 300)
+    try:
+        read = read_lines(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() > 30
+        found = sorted(map(tuple, read.collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == sorted((name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1))
