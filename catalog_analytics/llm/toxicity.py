@@ -23,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_analytics.llm.caches import trim
@@ -38,7 +38,6 @@ CHANGE_COST = 0.5  # of reading one character as another or dropping a repetitio
 GAP_COST = 1.0  # of keeping a gap between two letters set apart
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1_000, 3_000  # most labelled texts that the word list is fitted on
 ROUNDS = 60
-LONGEST_WORD = 40  # in letters, repetitions not counted; longer tokens are links, keys or numbers
 _CACHED_TOKENS = 200_000
 _SETTLED_EVERY = 64  # steps after which the part that all readings share is set aside
 
@@ -46,7 +45,6 @@ _PUNCTUATION = "\"'`´’‘“”„«»()[]{}<>.,;:?!¿¡…*#%&|/\\~^_-–—
 _APART = regex.compile(r"(?<!\S)\S(?:[ ]\S){3,}(?!\S)")
 _SEPARATED = regex.compile(r"[\p{L}\p{N}@$](?:[.\-_*·][\p{L}\p{N}@$]){2,}")
 _REPEATED = regex.compile(r"(\p{L})\1")
-_RUN = regex.compile(r"(.)\1+")
 _DISGUISED = regex.compile(r"(?=.*\p{L})[\p{L}" + regex.escape("".join(LOOKALIKES)) + r"]+")
 
 
@@ -137,7 +135,7 @@ class Reader:
             return (bare,)
         if _SEPARATED.fullmatch(bare):
             return tuple(restore(" ".join(regex.findall(r"[^.\-_*·]", bare)), self.model).split())
-        if len(_RUN.sub(r"\1", bare)) <= LONGEST_WORD and (_REPEATED.search(bare) or _DISGUISED.fullmatch(bare)):
+        if _REPEATED.search(bare) or _DISGUISED.fullmatch(bare):
             return (restore(bare, self.model),)
         return (bare,)
 
@@ -210,11 +208,10 @@ def learn_words(
     texts: DataFrame, labels: DataFrame, letters: LetterModel, id_col: str = "doc_id", text_col: str = "text", toxic_col: str = "toxic"
 ) -> WordList:
     """Fit the word list on up to ``TOXIC_SAMPLE`` toxic and ``CLEAN_SAMPLE`` clean labelled texts, chosen by hash."""
-    place = Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id")
     marked = labels.select(F.col(id_col).alias("id"), (F.col(toxic_col) > 0).alias("toxic")).dropna()
-    most = F.when(F.col("toxic"), TOXIC_SAMPLE).otherwise(CLEAN_SAMPLE)
-    # The filter on a row number lets each task keep only its own first rows before the shuffle.
-    chosen = marked.withColumn("place", F.row_number().over(place)).filter(F.col("place") <= max(TOXIC_SAMPLE, CLEAN_SAMPLE)).filter(F.col("place") <= most)
+    # Each task keeps only its own first rows.
+    first = lambda toxic, most: marked.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("id"), "id").limit(most)
+    chosen = first(True, TOXIC_SAMPLE).union(first(False, CLEAN_SAMPLE))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reader = Reader(letters)
@@ -222,7 +219,7 @@ def learn_words(
             yield pd.DataFrame({"toxic": batch["toxic"], "words": [sorted(reader.words(text)) for text in batch["text"]]})
 
     own = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = own.join(F.broadcast(chosen.select("id", "toxic")), "id").select("toxic", "text").mapInPandas(read, "toxic boolean, words array<string>")
+    sample = own.join(F.broadcast(chosen), "id").select("toxic", "text").mapInPandas(read, "toxic boolean, words array<string>")
     rows = sample.distinct().toPandas()
     rows = rows.iloc[sorted(range(len(rows)), key=lambda k: (rows["toxic"].iloc[k], list(rows["words"].iloc[k])))]
     return boost([set(words) for words in rows["words"]], rows["toxic"].to_numpy(bool))

@@ -35,3 +35,10 @@ def test_texts_without_letters_and_without_profiles(spark):
     assert [r.f.lang_pred for r in texts.select(language.identify(F.col("text"), known).alias("f")).collect()] == ["und", "und", "und", "de"]
     nothing = language.learn(spark.createDataFrame([], "lang string, text string"))
     assert {r.f.lang_pred for r in texts.select(language.identify(F.col("text"), nothing).alias("f")).collect()} == {"und"}
+
+
+def test_rare_scripts_have_letters(spark):
+    old = "\U00020000\U00020001\U00020002 "
+    profiles = language.learn(spark.createDataFrame([*sample(1, 5), ("zh", old * 9)], "lang string, text string"))
+    texts = spark.createDataFrame([(old,), ("\U0001f642 der und von",), ("\U0001f642",)], "text string")
+    assert [r.f.lang_pred for r in texts.select(language.identify(F.col("text"), profiles).alias("f")).collect()] == ["zh", "de", "und"]

@@ -44,6 +44,11 @@ def test_long_rows_of_letters_are_read_as_one(model, before, mark):
     assert any("idiot" in word for word in toxicity.Reader(model[0]).words(mark.join(row)))
 
 
+def test_long_words_are_read_from_their_start(model):
+    found = toxicity.Reader(model[0]).words("an 1d10t" + "walkalongtheriver" * 4 + " and " + "talk" * 20_000 + "ing")
+    assert any(word.startswith("idiot") and len(word) > 60 for word in found)
+
+
 def test_plain_words_are_left_alone(model):
     assert toxicity.Reader(model[0]).words("Some good books, 1999 and 3rd") >= {"some", "good", "books", "and", "1999"}
 
