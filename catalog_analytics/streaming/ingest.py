@@ -78,3 +78,9 @@ def read_accepted(spark: SparkSession, root: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return batches.read_folded(spark, _table(root, QUARANTINE), _checkpoint(root), _identity, QUARANTINE_SCHEMA)
+
+
+def compact(spark: SparkSession, root: str) -> None:
+    """Put the batches of both tables into one snapshot each, so that reading does not slow down with their number."""
+    for name, schema in ((ACCEPTED, ACCEPTED_SCHEMA), (QUARANTINE, QUARANTINE_SCHEMA)):
+        batches.compact(spark, _table(root, name), _checkpoint(root), _identity, schema)

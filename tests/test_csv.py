@@ -7,6 +7,7 @@ import tempfile
 
 from catalog_analytics.plans import ingest
 from catalog_analytics.sources.csv_files import read_catalog_csv, read_feed_csv, read_lines
+from catalog_analytics.streaming import ingest as stream_ingest
 
 HEADER = "id,dateAdded,dateUpdated,asins,brand,categories,primaryCategories,colors"
 
@@ -78,3 +79,16 @@ def test_large_files_are_read_in_blocks(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert found == sorted((name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1))
+
+
+def test_compacted_ingestion_reads_one_snapshot(spark, tmp_path):
+    (folder := tmp_path / "csv").mkdir()
+    for name in ("a.csv", "b.csv"):
+        (folder / name).write_text(DIRTY_FILE)
+        stream_ingest.start_csv_ingest(spark, str(folder), str(tmp_path)).awaitTermination()
+    tables = lambda: [read(spark, str(tmp_path)) for read in (stream_ingest.read_accepted, stream_ingest.read_quarantine)]
+    before = [sorted(map(repr, table.collect())) for table in tables()]
+    assert [len(rows) for rows in before] == [10, 6]
+    stream_ingest.compact(spark, str(tmp_path))
+    assert [sorted(map(repr, table.collect())) for table in tables()] == before
+    assert all("/snapshot=" in path for table in tables() for path in table.inputFiles())
