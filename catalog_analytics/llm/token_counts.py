@@ -2,9 +2,10 @@
 
 All new pieces of a batch of texts lie in one flat array of symbols with a piece
 number beside each. In every round, each piece finds its lowest-ranked adjacent pair
-and merges all its occurrences at once; pieces without a pair drop out. The number of
-rounds is bounded by the longest piece, and each is a few numpy operations. What
-survives in a piece is its number of tokens.
+and merges all its occurrences at once; pieces without a pair drop out. Ranks are kept
+between rounds and found anew only beside merged places. Rounds look only at the
+lowest-ranked pairs of the batch until these are used up, so a very long piece is not
+read again for each of its ranks. What survives in a piece is its number of tokens.
 
 Null and empty texts have 0 tokens. The vocabulary's special strings count as one
 token each and separate the pieces around them.
@@ -27,6 +28,7 @@ from catalog_analytics.llm.byte_bpe import SPLIT_PATTERN
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 _CACHED_PIECES = 1_000_000
+_WINDOW = 4096  # fewest pairs looked at together
 _NONE = np.iinfo(np.int64).max
 
 
@@ -68,26 +70,46 @@ class Counter:
     def survivors(self, pieces: list[bytes]) -> np.ndarray:
         """The number of tokens of each (non-empty) piece."""
         lengths = np.array([len(piece) for piece in pieces], np.int64)
-        counts = lengths.copy()
         symbols = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
-        owner = np.repeat(np.arange(len(pieces)), lengths)
-        while len(symbols) > 1:
-            rank = np.full(len(symbols), _NONE)
-            rank[:-1] = np.where(owner[:-1] == owner[1:], self.ranks(symbols[:-1], symbols[1:]), _NONE)
-            starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-            lowest = np.minimum.reduceat(rank, starts)
-            spans = np.diff(np.r_[starts, len(symbols)])
-            hit = (rank == np.repeat(lowest, spans)) & (rank != _NONE)
-            # In a run such as "aaaa" neighbouring hits overlap: every other one counts, from the left.
-            places = np.flatnonzero(hit)
-            runs = np.r_[True, np.diff(places) > 1] if len(places) else np.empty(0, bool)
-            first = np.maximum.accumulate(np.where(runs, np.arange(len(places)), 0))
-            places = places[(np.arange(len(places)) - first) % 2 == 0]
-            symbols[places] = self.merged[rank[places]]
-            np.subtract.at(counts, owner[places], 1)
-            keep = np.repeat(lowest != _NONE, spans)
-            keep[places + 1] = False
-            symbols, owner = symbols[keep], owner[keep]
+        owner, end = np.repeat(np.arange(len(pieces)), lengths), len(symbols)
+        # The last entry of these arrays closes the ring of places; it belongs to no piece.
+        following, before = np.arange(1, end + 2), np.arange(-1, end)
+        following[end], before[0] = 0, end
+        symbols, owner, rank = np.r_[symbols, 0], np.r_[owner, -1], np.full(end + 1, _NONE)
+        counts = lengths.copy()
+
+        def rank_again(places: np.ndarray) -> None:
+            right = following[places]
+            rank[places] = np.where(owner[places] == owner[right], self.ranks(symbols[places], symbols[right]), _NONE)
+
+        rank_again(np.arange(end))
+        while len(waiting := np.flatnonzero(rank != _NONE)):
+            ranks = rank[waiting]
+            share = max(_WINDOW, len(waiting) // 16)
+            limit = np.partition(ranks, share)[share] if share < len(waiting) else _NONE - 1
+            near = waiting[ranks <= limit]
+            while len(near):
+                ranks, own = rank[near], owner[near]
+                starts = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
+                lowest = np.minimum.reduceat(ranks, starts)
+                places = near[ranks == np.repeat(lowest, np.diff(np.r_[starts, len(near)]))]
+                # In a run such as "aaaa" neighbouring hits overlap: every other one counts, from the left.
+                order = np.arange(len(places))
+                first = np.maximum.accumulate(np.where(np.r_[True, following[places[:-1]] != places[1:]], order, 0))
+                places = places[(order - first) % 2 == 0]
+                gone = following[places]
+                symbols[places] = self.merged[rank[places]]
+                rank[gone] = _NONE
+                following[places] = following[gone]
+                before[following[gone]] = places
+                np.subtract.at(counts, owner[places], 1)
+                left = before[places]
+                far = left[rank[left] > limit]
+                rank_again(np.concatenate([places, left]))
+                near = near[rank[near] <= limit]
+                joining = far[rank[far] <= limit]
+                if len(joining):
+                    near = np.sort(np.concatenate([near, joining]), kind="stable")
         return counts
 
     def count(self, texts: list[str | None]) -> list[int]:

@@ -45,6 +45,14 @@ def test_counts_match_the_library(spark, texts):
     assert [row.n for row in rows] == [len(library.encode(text or "", add_special_tokens=False).ids) for text in texts]
 
 
+def test_one_very_long_word():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY_FILE)
+    rng = random.Random(12)
+    words = ["".join(rng.choice("etaoinshrdlu") for _ in range(n)) for n in (40_000, 1, 300)]
+    library = tokenizers.Tokenizer.from_file(path)
+    assert token_counts.counter(path).survivors([word.encode() for word in words]).tolist() == [len(library.encode(word).ids) for word in words]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id int, text string")
     assert byte_bpe.encode(docs).count() == 0
