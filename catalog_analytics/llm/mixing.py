@@ -5,7 +5,9 @@ pattern (the set of sources they belong to), which leaves one row per pattern.
 Token capacity then flows from patterns to source quotas: a pattern's first pass is
 free, each further pass costs more than the one before, so repetition is used
 only where a quota cannot be met otherwise. Last, whole documents are chosen in
-a seeded random order until each pattern has given what the flow takes from it.
+a seeded random order until each pattern has given what the flow takes from it. Where
+that is most of a pattern, the documents to leave out are chosen instead, so that the
+error is the size of a small document either way.
 
 The flow network has one node per pattern and per source; documents never leave
 the executors. Choosing documents needs no sort: each has a seeded place in
@@ -92,12 +94,20 @@ def route(capacity: Sequence[int], members: Sequence[Sequence[int]], quotas: Seq
         given[edges[path[-1]][0] - 1] += amount
 
 
+class Choice(NamedTuple):
+    """How often a pattern's documents are taken: ``passes`` times, and ``change`` (1 or -1) times more if a step chooses them."""
+
+    passes: int
+    change: int
+    steps: list[tuple[int, int]]  # largest size and last bin of each step
+
+
 class Mix(NamedTuple):
     """What a mix takes: sizes and targets by source, and how to choose documents by pattern."""
 
     sizes: dict[str | None, int]
     targets: dict[str | None, float]
-    choices: dict[str, tuple[int, list[tuple[int, int]]]]  # pattern: full passes, (largest size, last bin) of each step
+    choices: dict[str, Choice]  # by pattern
     seed: int
 
 
@@ -112,7 +122,7 @@ def _bin(key: Column, seed: int) -> Column:
 
 
 def _chosen(key: Column, size: Column, steps: Column, seed: int) -> Column:
-    """Whether one of the steps so far takes the document. ``steps``: array of (most, last)."""
+    """Whether one of the steps so far chooses the document. ``steps``: array of (most, last)."""
     taken = F.lit(False)
     for k in range(STEPS):
         step = F.get(steps, F.lit(k))
@@ -120,10 +130,10 @@ def _chosen(key: Column, size: Column, steps: Column, seed: int) -> Column:
     return taken
 
 
-def _choices(df: DataFrame, choices: Mapping[str, tuple[int, list[tuple[int, int]]]]) -> DataFrame:
-    """The choices as a table with one row per pattern."""
-    rows = [(pattern, passes, [{"most": m, "last": b} for m, b in steps]) for pattern, (passes, steps) in choices.items()]
-    kind = "pattern string, passes long, steps array<struct<most:long,last:long>>"
+def _choices(df: DataFrame, choices: Mapping[str, Choice], gaps: Mapping[str, int]) -> DataFrame:
+    """The choices and the words still to choose, as a table with one row per pattern."""
+    rows = [(pattern, *choice, gaps.get(pattern, 0)) for pattern, choice in choices.items()]
+    kind = "pattern string, passes long, change long, steps array<struct<most:long,last:long>>, gap long"
     return F.broadcast(df.sparkSession.createDataFrame(rows, kind))
 
 
@@ -159,20 +169,23 @@ def plan_mix(
         [round(wanted[name]) for name in names],
         passes,
     )
-    choices = {row.pattern: (gives // max(row["size"], 1), []) for row, gives in zip(patterns, given)}
-    gaps = {row.pattern: gives % max(row["size"], 1) for row, gives in zip(patterns, given)}
+    choices, gaps = {}, {}
+    for row, gives in zip(patterns, given):
+        full, rest = divmod(gives, max(row["size"], 1))
+        most = 2 * rest > row["size"]
+        choices[row.pattern] = Choice(full + 1, -1, []) if most else Choice(full, 1, [])
+        gaps[row.pattern] = row["size"] - rest if most else rest
     for k in range(STEPS):
         # One histogram per step; what meets here is one row per pattern.
-        now = _choices(docs, {p: (gaps[p], steps) for p, (_, steps) in choices.items()}).withColumnRenamed("passes", "gap")
-        rest = plain.join(now, "pattern").filter((F.col("size") > 0) & (F.col("size") <= F.col("gap")))
+        rest = plain.join(_choices(docs, choices, gaps), "pattern").filter((F.col("size") > 0) & (F.col("size") <= F.col("gap")))
         free = rest.filter(~_chosen(F.col("key"), F.col("size"), F.col("steps"), seed))
         bins = free.groupBy("pattern", "gap", _bin(F.col("key"), seed + k).alias("bin")).agg(F.sum("size").alias("words"))
         running = bins.withColumn("sum", F.sum("words").over(Window.partitionBy("pattern").orderBy("bin")))
         fits = running.filter(F.col("sum") <= F.col("gap")).groupBy("pattern").agg(F.max("bin").alias("last"), F.max("sum").alias("sum"))
         found = {row.pattern: row for row in fits.collect()}
-        for pattern, (_, steps) in choices.items():
+        for pattern, choice in choices.items():
             row = found.get(pattern)
-            steps.append((gaps[pattern], row["last"]) if row else (0, 0))
+            choice.steps.append((gaps[pattern], row["last"]) if row else (0, 0))
             gaps[pattern] -= row["sum"] if row else 0
     return Mix(sizes, wanted, choices, seed)
 
@@ -182,7 +195,7 @@ def take(docs: DataFrame, mix: Mix, key_col: str = "key", sources_col: str = "so
     held = docs.select(
         F.struct("*").alias("row"), F.col(key_col).alias("key"), F.col(size_col).alias("size"), _pattern(F.col(sources_col)).alias("pattern")
     )
-    joined = held.join(_choices(docs, mix.choices), "pattern", "left")
-    extra = _chosen(F.col("key"), F.col("size"), F.col("steps"), mix.seed).cast("long")
-    copies = F.when(F.col("size") > 0, F.col("passes") + extra).otherwise(0)
+    joined = held.join(_choices(docs, mix.choices, {}), "pattern", "left")
+    chosen = _chosen(F.col("key"), F.col("size"), F.col("steps"), mix.seed).cast("long")
+    copies = F.when(F.col("size") > 0, F.col("passes") + F.col("change") * chosen).otherwise(0)
     return joined.select("row", F.coalesce(copies, F.lit(0)).alias("copies"))

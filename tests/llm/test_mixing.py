@@ -42,6 +42,15 @@ def test_sources_reach_their_targets(spark, docs):
     assert sorted(map(str, again)) == sorted(map(str, rows))
 
 
+def test_little_to_leave_out_of_a_small_source(spark):
+    docs = spark.createDataFrame([(k, ["a"], 300 if k % 7 == 3 else 1000) for k in range(21)], "key long, sources array<string>, size long")
+    for passes in (0, 1):
+        mix = mixing.plan_mix(docs, lambda sizes: {"a": (passes + 1) * sizes["a"] - 600})
+        rows = mixing.take(docs, mix).collect()
+        assert sum(row.copies * row["row"]["size"] for row in rows) == mix.targets["a"]
+        assert {row.copies for row in rows} == {passes, passes + 1}
+
+
 def test_empty_table(spark, docs):
     mix = mixing.plan_mix(docs.limit(0), lambda sizes: {})
     assert mixing.take(docs.limit(0), mix).count() == 0
