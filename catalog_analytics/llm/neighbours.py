@@ -11,8 +11,10 @@ Equal vectors are one point of a graph, however many there are: copies would fil
 other's edges and cut off all else. A point keeps its smallest ids, as many as a query can
 ask for.
 
-Shards have a fixed size; more vectors mean more shards, not larger ones. Vectors that
-are null, zero, or hold null or non-finite components take no part.
+Shards and blocks of queries grow with the table until a task's memory bounds them, as
+each block meets each shard. Vectors that are null, zero, or hold null or non-finite
+components take no part. A repeated query row is answered once; of several vectors with
+one query id, the smallest asks. An id is listed once for a query, by its nearest vector.
 """
 
 from __future__ import annotations
@@ -27,11 +29,13 @@ from pyspark.sql import functions as F
 
 from catalog_analytics.session import work_dir
 
-SHARD_SIZE = 4_096
+SHARD_SIZES = (4_096, 16_384)  # least and most vectors of a shard
+BLOCK_SIZES = (512, 8_192)  # least and most queries sent together
+PIECES = 64  # shards, and blocks, that a table is cut into between these sizes
 DEGREE = 32
 BEAM = 96
 RELAXATION = 1.2  # how much closer to a kept neighbour, in distance, a candidate must be to be dropped
-QUERY_BLOCK = 512
+STEP_QUERIES = 512  # queries that search a graph at the same time
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -128,6 +132,12 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM) -> t
     return edges, start
 
 
+def _pieces(rows: int, sizes: tuple[int, int]) -> int:
+    """How many shards or blocks hold ``rows`` rows."""
+    least, most = sizes
+    return max(1, math.ceil(rows / min(max(least, rows // PIECES), most)))
+
+
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """Rows ``id, vector`` with finite, non-zero vectors in double precision."""
     plain = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
@@ -136,7 +146,12 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def nearest(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding", shard_size: int = SHARD_SIZE
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 5,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    shard_sizes: tuple[int, int] = SHARD_SIZES,
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each query: ``query_id, rank, vec_id, score``.
 
@@ -148,7 +163,7 @@ def nearest(
     # The filter on a rank lets each task keep only its own first ids before the shuffle. One more than k, as a query's own id is no result.
     place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
     points = usable.withColumn("place", place).filter(F.col("place") <= k + 1).groupBy("vector").agg(F.sort_array(F.collect_set("id")).alias("ids"))
-    shards = max(1, math.ceil(usable.agg(F.count_distinct(F.xxhash64("vector"))).first()[0] / shard_size))
+    shards = _pieces(usable.agg(F.count_distinct(F.xxhash64("vector"))).first()[0], shard_sizes)
     kind = "shard int, start int, ids binary, copies binary, vectors binary, edges binary"
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
@@ -169,27 +184,32 @@ def nearest(
                 ids, copies = np.frombuffer(row.ids, np.int64), np.frombuffer(row.copies, np.int64)
                 own = np.frombuffer(row.vectors, np.float64).reshape(len(copies), -1)
                 edges = np.frombuffer(row.edges, np.int32).reshape(len(copies), -1).astype(np.int64)
-                asked, wanted = np.asarray(row.queries, np.int64), np.stack(row.wanted)
-                found, _ = beam_search(_unit(own), edges, row.start, _unit(wanted), BEAM)
-                found = found[:, : 4 * k + 1]
-                near = own[found]
-                lengths = np.sqrt((near * near).sum(axis=2)) * np.sqrt((wanted * wanted).sum(axis=1))[:, None]
-                score = np.einsum("qkd,qd->qk", near, wanted) / lengths
-                which = np.nonzero(found >= 0)
-                point = found[which]
-                times, ends = copies[point], np.cumsum(copies)
-                # Each point found gives one row for each of its ids.
-                back = np.repeat(np.cumsum(times), times) - np.arange(times.sum())
-                rows = pd.DataFrame({"query_id": np.repeat(asked[which[0]], times), "vec_id": ids[np.repeat(ends[point], times) - back], "score": np.repeat(score[which], times)})
-                yield rows[rows["query_id"] != rows["vec_id"]]
+                points = _unit(own)
+                for first in range(0, len(row.queries), STEP_QUERIES):
+                    asked = np.asarray(row.queries[first : first + STEP_QUERIES], np.int64)
+                    wanted = np.stack(row.wanted[first : first + STEP_QUERIES])
+                    found, _ = beam_search(points, edges, row.start, _unit(wanted), BEAM)
+                    found = found[:, : 4 * k + 1]
+                    near = own[found]
+                    lengths = np.sqrt((near * near).sum(axis=2)) * np.sqrt((wanted * wanted).sum(axis=1))[:, None]
+                    score = np.einsum("qkd,qd->qk", near, wanted) / lengths
+                    which = np.nonzero(found >= 0)
+                    point = found[which]
+                    times, ends = copies[point], np.cumsum(copies)
+                    # Each point found gives one row for each of its ids.
+                    back = np.repeat(np.cumsum(times), times) - np.arange(times.sum())
+                    rows = pd.DataFrame({"query_id": np.repeat(asked[which[0]], times), "vec_id": ids[np.repeat(ends[point], times) - back], "score": np.repeat(score[which], times)})
+                    rows = rows[rows["query_id"] != rows["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+                    yield rows.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)
 
     graphs = spark.read.schema(kind).parquet(f"{folder}/graphs")
-    wanted = _usable(queries, id_col, vector_col)
-    blocks = max(1, math.ceil(wanted.count() / QUERY_BLOCK))
+    wanted = _usable(queries, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector"))
+    blocks = _pieces(wanted.count(), BLOCK_SIZES)
     blocked = wanted.groupBy(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).alias("block")).agg(
         F.collect_list(F.struct("id", "vector")).alias("own")
     )
     sent = blocked.select(F.col("own.id").alias("queries"), F.col("own.vector").alias("wanted"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
     found = sent.join(graphs, "shard").repartition("shard", F.xxhash64("queries")).mapInPandas(search, "query_id long, vec_id long, score double")
+    best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

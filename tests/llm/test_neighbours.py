@@ -22,7 +22,7 @@ def test_recall_over_several_shards(spark):
     rng = np.random.default_rng(2)
     points = np.concatenate([rng.normal(size=(1500, 24)), rng.normal(size=24) + 0.05 * rng.normal(size=(1500, 24))]).astype(np.float32)
     rows = [(k, point.tolist(), 0) for k, point in enumerate(points)]
-    lists = found(spark, rows, rows[::50], shard_size=1000)
+    lists = found(spark, rows, rows[::50], shard_sizes=(1000, 1000))
     exact = points.astype(float)
     lengths = np.linalg.norm(exact, axis=1)
     hits = 0
@@ -42,7 +42,7 @@ def test_a_third_of_the_vectors_is_equal(spark, above_zero):
     copy = next(u for u in units if (1 - np.einsum("d,d->", u, u) > 0) == above_zero)
     points = np.concatenate([rng.normal(size=(800, 24)), np.tile(copy, (400, 1))]).astype(np.float32)[rng.permutation(1200)]
     rows = [(k, point.tolist(), 0) for k, point in enumerate(points)]
-    lists = found(spark, rows, rows[::20], shard_size=700)
+    lists = found(spark, rows, rows[::20], shard_sizes=(700, 700))
     exact = points.astype(float)
     lengths = np.linalg.norm(exact, axis=1)
     hits = 0
@@ -60,6 +60,18 @@ def test_unusable_vectors_ties_and_few_candidates(spark):
     assert lists == {1: [(3, 0.0), (4, 0.0)], 3: [(4, 1.0), (1, 0.0)], 4: [(3, 1.0), (1, 0.0)]}
 
 
+def test_repeated_rows_and_ids(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [1.0, 1.0], 0), (2, [0.0, 1.0], 0), (3, [1.0, 3.0], 0), (4, [-1.0, 0.0], 0)]
+    lists = found(spark, rows + rows, rows + rows, k=2)
+    near = {query: [k for k, _ in row] for query, row in lists.items()}
+    # The second row's id asks with its smallest vector, [0, 1].
+    assert near == {1: [2, 3], 2: [3, 1], 3: [2, 1], 4: [2, 3]}
+
+
+def test_pieces_grow_up_to_a_bound():
+    assert [neighbours._pieces(n, (10, 100)) for n in (0, 10, 11, 640, 6_400, 64_000)] == [1, 1, 2, 64, 64, 640]
+
+
 def test_empty_tables(spark):
     assert found(spark, [], []) == {}
     assert found(spark, [(1, [1.0], 0)], []) == {}
