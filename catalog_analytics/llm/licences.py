@@ -5,6 +5,7 @@ Dice coefficient of their sets of word pairs, ``2 * shared / (a + b)``. A window
 long as a template is laid wherever one of the template's rare pairs stands in the
 text, so that both have the pair at the same place. Each template has so many rare
 pairs that no match can lack them all; texts without any are not looked at further.
+Templates that are too long for a line to reach the least coefficient are left out by size.
 
 The scan is a projection: no shuffle, no user functions. Null and empty texts have no
 pairs and never match. Of matches at one place the one that shares most pairs counts.
@@ -23,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def _full_texts() -> dict[str, str]:
     """The complete licences in ``licence_texts``, each as one line."""
     texts = (file for file in files(__package__).joinpath("licence_texts").iterdir() if file.name.endswith(".txt"))
@@ -162,7 +162,8 @@ def scan(
         enough = F.filter(F.transform(windows(t), lambda w: compare(t, w)), lambda found: F.size(found["shared"]) >= t["fewest"])
         return F.filter(F.transform(enough, lambda found: match(t, found)), lambda m: m.isNotNull())
 
-    present = F.filter(known, lambda t: F.size(F.array_intersect(F.col("hits")["pair"], t["rare"])) >= t["least"])
+    fitting = F.filter(known, lambda t: F.size("pairs") >= t["fewest"])
+    present = F.filter(fitting, lambda t: F.size(F.array_intersect(F.col("hits")["pair"], t["rare"])) >= t["least"])
     all_found = placed.select(id_col, "line_no", "at", F.when(F.size("hits") > 0, F.flatten(F.transform(present, matches))).alias("found"))
     in_one_line = lambda m: F.get("at", m["first"]) == F.get("at", m["last"] + 1)
     own = all_found.select(id_col, "line_no", F.filter("found", lambda m: (F.col("line_no") > 0) | ~in_one_line(m)).alias("found"))
