@@ -31,7 +31,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_analytics.session import work_dir
@@ -221,13 +221,8 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, n: int, threshold: Thr
                     owners.append(np.full(len(values[-1]), own, np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(values)), pa.array(np.concatenate(owners))], ["signature", "set"])
 
-    by_value = Window.partitionBy("signature").orderBy("set")
-    ranked = texts.select("text").mapInArrow(index, "signature long, set long").select(
-        "signature", "set", F.first("set").over(by_value).alias("hub"),
-        F.lag("set").over(by_value).alias("before"), F.lead("set").over(by_value).alias("after"),
-    )
-    shared = ranked.filter((F.col("before") != F.col("set")) | (F.col("after") != F.col("set")))
-    groups = store(shared.select("signature", "set", "hub").dropDuplicates(["signature", "set"]))
+    entries = store(texts.select("text").mapInArrow(index, "signature long, set long"))
+    groups = store(_groups(entries, store))
 
     sets = store(_candidate_sets(texts, members, groups, n, store))
     first_pairs = groups.filter("hub != set").select(F.col("hub").alias("a"), F.col("set").alias("b")).distinct()
@@ -243,6 +238,18 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, n: int, threshold: Thr
     return _name_components(members, labels)
 
 
+def _groups(entries: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``entries (signature, set)`` whose signature belongs to several sets, and ``hub``, the first of these.
+
+    Hubs are aggregated before the shuffle, and a join can split the entries of one
+    signature, so however many sets share it, no task has to hold them all.
+    """
+    spans = entries.groupBy("signature").agg(F.min("set").alias("hub"), F.max("set").alias("last"))
+    hubs = store(spans.filter("hub < last").select("signature", "hub"))
+    shared = _mark(entries, "signature", hubs.select("signature"), store).filter("listed").select("row.*")
+    return shared.join(hubs, "signature").select("signature", "set", "hub").distinct()
+
+
 def keep_first(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, threshold: Threshold = Threshold(80, 100)
 ) -> DataFrame:
