@@ -221,8 +221,8 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, n: int, threshold: Thr
                     owners.append(np.full(len(values[-1]), own, np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(values)), pa.array(np.concatenate(owners))], ["signature", "set"])
 
-    entries = store(texts.select("text").mapInArrow(index, "signature long, set long"))
-    groups = store(_groups(entries, store))
+    # Computed twice: written, the entries would take about as much room as the texts.
+    groups = store(_groups(texts.select("text").mapInArrow(index, "signature long, set long"), store))
 
     sets = store(_candidate_sets(texts, members, groups, n, store))
     first_pairs = groups.filter("hub != set").select(F.col("hub").alias("a"), F.col("set").alias("b")).distinct()
