@@ -3,7 +3,7 @@
 ``row_number`` over a window filtered to ``<= k``. Spark plans a partial
 ``WindowGroupLimit`` before the shuffle, so each map task ships at most ``k``
 rows per key: a key holding a third of all rows costs no more shuffle than any
-other.
+other. Without a limit, a large key is ranked by several tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalog_analytics.operators.running import rank_within
+
 
 def distinct_top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int | None,
                    pos_col: str = "pos") -> DataFrame:
@@ -31,6 +33,7 @@ def distinct_top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int | None,
           pos_col: str = "pos") -> DataFrame:
     """Rank rows within each key by ``order`` and keep ranks 1 to ``k`` (all when ``k`` is None)."""
+    if k is None:
+        return rank_within(df, keys, order, pos_col).withColumn(pos_col, F.col(pos_col).cast("int"))
     window = Window.partitionBy(*keys).orderBy(*order)
-    ranked = df.withColumn(pos_col, F.row_number().over(window).cast("int"))
-    return ranked if k is None else ranked.where(F.col(pos_col) <= k)
+    return df.withColumn(pos_col, F.row_number().over(window).cast("int")).where(F.col(pos_col) <= k)

@@ -213,6 +213,11 @@ def duplicate_listing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.duplicate_listing_report(_listings(spark, tables_dir))
 
 
+def delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: unusable, repeated, new and changed rows."""
+    return reports.delivery_report(_listings(spark, tables_dir))
+
+
 def id_version_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product ids that arrive in several versions."""
     return reports.id_version_report(_items(spark, tables_dir))
@@ -375,4 +380,11 @@ def color_lookup_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per path and status."""
-    return api.status_summary(_answered(spark, tables_dir))
+    requests = read_table(spark, tables_dir, "lookup_requests")
+    return api.status_summary(api.request_statuses(requests, _items(spark, tables_dir)))
+
+
+def client_error_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches in which a client got nothing but errors."""
+    requests = read_table(spark, tables_dir, "client_requests")
+    return api.error_streaks(api.request_statuses(requests, _items(spark, tables_dir), "client", "requested_at"))
