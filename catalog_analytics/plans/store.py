@@ -76,6 +76,15 @@ def store_entries(latest: DataFrame, count_map: DataFrame, members: DataFrame) -
     return recent_entries(latest).unionByName(brand_entries(count_map)).unionByName(color_entries(members))
 
 
+def clustered(entries: DataFrame) -> DataFrame:
+    """``entries`` cut into ranges of key and member, for writing.
+
+    Each file then holds its own range of keys, so a lookup reads only the files of its key,
+    and a color with very many members lies in several files.
+    """
+    return entries.repartitionByRange("store_key", "member").sortWithinPartitions("store_key", "member")
+
+
 def _with_prefix(store: DataFrame, kind: str, prefix: str) -> DataFrame:
     # startsWith is pushed into the Parquet scan.
     return store.where((F.col("kind") == kind) & F.col("store_key").startswith(prefix)).withColumn(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from catalog_analytics.functions.payload import decode_payload
 from catalog_analytics.functions.text import query_argument
-from catalog_analytics.plans import api, items as items_plan, lookups, messages, past_answers, reports, store, views
+from catalog_analytics.plans import api, items as items_plan, lookups, messages, past_answers, products, reports, spellings, store, views
 from catalog_analytics.session import work_dir
 from catalog_analytics.sources import messages as topics
 from catalog_analytics.sources.folders import replace_table
@@ -46,10 +46,9 @@ def _topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _written(df: DataFrame, path: str, sort_by: str | None = None) -> DataFrame:
+def _written(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a Parquet table at ``path`` and return it as read back."""
-    out = df.sortWithinPartitions(sort_by) if sort_by else df
-    out.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -223,6 +222,11 @@ def id_version_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.id_version_report(_items(spark, tables_dir))
 
 
+def catalog_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product counts for a storefront's filters by brand, color and category."""
+    return products.catalog_facets(_items(spark, tables_dir, keep=("categories",)))
+
+
 def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product: which brand and colors it was listed with, and from when to when."""
     return reports.product_history(_items(spark, tables_dir))
@@ -284,7 +288,7 @@ def _store_entries(listing_items: DataFrame) -> DataFrame:
 def kv_export(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """All three views of listings as store entries, written as a table keyed by store key."""
     table = output_path or work_dir(spark, "kv-export")
-    return _written(_store_entries(_items(spark, tables_dir)), table, sort_by="store_key")
+    return _written(store.clustered(_store_entries(_items(spark, tables_dir))), table)
 
 
 def store_recent_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,7 +320,14 @@ def store_upsert(spark: SparkSession, tables_dir: str, output_path: str | None =
         views.brand_counts_per_day(listing_items),
         views.color_index(listing_items),
     )
-    return replace_table(merged.sortWithinPartitions("store_key"), output_path or work_dir(spark, "store-upsert"))
+    return replace_table(store.clustered(merged), output_path or work_dir(spark, "store-upsert"))
+
+
+def merge_spellings(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Merge the colors and brands of the store that differ only in case or edge spaces; replaces the store in one step."""
+    folder = output_path or work_dir(spark, "merge-spellings")
+    before = replace_table(_store_entries(_items(spark, tables_dir)), folder)
+    return replace_table(store.clustered(spellings.merge_spellings(before)), folder)
 
 
 def withdraw_feed_day(
@@ -332,7 +343,7 @@ def withdraw_feed_day(
     on_day = (F.col("ingested_at") >= start) & (F.col("ingested_at") < start + F.expr("INTERVAL 24 HOURS"))
     changes = _written(store.withdrawal_changes(listing_items, on_day), f"{folder}/changes")
     before = replace_table(_store_entries(listing_items), f"{folder}/store")
-    replace_table(store.apply_changes(before, changes).sortWithinPartitions("store_key"), f"{folder}/store")
+    replace_table(store.clustered(store.apply_changes(before, changes)), f"{folder}/store")
     return changes
 
 

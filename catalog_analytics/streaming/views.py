@@ -59,7 +59,7 @@ def _brand_changes(items: DataFrame) -> DataFrame:
 
 
 def _color_changes(items: DataFrame, k: int | None) -> DataFrame:
-    best = views.top_items_per_color(views.color_members(items), k)
+    best = views.color_index(items) if k is None else views.top_items_per_color(views.color_members(items), k)
     return best.select(entries.color_key(F.col("color")), F.col("payload").alias("member"), "score", F.lit(0).cast("long").alias("arrival"))
 
 
