@@ -117,7 +117,7 @@ def _ranked(rows: DataFrame, keys: list[str], score: str, tie: str, k: int) -> D
 def mine(
     vectors: DataFrame, anchors: Column, positives: int = 5, negatives: int = 10, window: tuple[int, int] = WINDOW,
     id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-) -> DataFrame:
+) -> DataFrame:
     """The first ``negatives`` of each anchor and positive: ``anchor_id, positive_id, rank, negative_id, positive_score, negative_score``.
 
     ``anchors`` says which rows of ``vectors`` are anchors; all rows are candidates. A negative's
@@ -164,7 +164,7 @@ def mine(
                 yield pd.DataFrame({
                     "anchor_id": own["id"].to_numpy()[row], "positive_id": [p["positive_id"] for p in took],
                     "positive_score": [p["positive_score"] for p in took], "negative_id": ids[column], "negative_score": scores[row, column],
-                })
+                })
 
     chosen = usable.filter("anchor").drop("anchor")
     scored = "anchor_id long, positive_id long, positive_score long"

@@ -96,7 +96,7 @@ def _describe(licence: str, text: str, min_dice: float) -> dict | None:
     return {
         "licence": licence, "length": len(pairs), "size": len(counts), "pairs": sorted(counts),
         "fewest": fewest, "rare": rare, "places": [pairs.index(pair) for pair in rare], "least": least,
-    }
+    }
 
 
 def _pairs(words: str) -> Column:

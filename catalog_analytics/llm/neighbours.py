@@ -173,7 +173,7 @@ def nearest(
         return pd.DataFrame({
             "shard": [shard["shard"].iloc[0]], "start": [start], "ids": [ids.tobytes()], "copies": [copies.tobytes()],
             "vectors": [own.tobytes()], "edges": [edges.astype(np.int32).tobytes()],
-        })
+        })
 
     dealt = points.withColumn("shard", F.pmod(F.xxhash64(F.get("ids", F.lit(0))), F.lit(shards)).cast("int"))
     dealt.groupBy("shard").applyInPandas(build, kind).write.parquet(f"{folder}/graphs")

@@ -238,7 +238,7 @@ def _answers(asked: pa.Table) -> pa.Table:
     return pa.table({
         "chunk": asked["chunk"], "shard": asked["shard"], "codes": [trie.find(part).tobytes() for part in pairs], "counts": [word_counts(part) for part in words],
         "vocabulary": [len(vocabulary)] * n, "training": [int(counts.sum())] * n,
-    })
+    })
 
 
 def score(docs: DataFrame, training: Column, key: str = "doc_id", text_col: str = "text", chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
@@ -277,7 +277,7 @@ def score(docs: DataFrame, training: Column, key: str = "doc_id", text_col: str
         return pa.table({
             "key": own["keys"].combine_chunks().flatten(), "n_tokens": chunk.sizes, "n_known": over((counts > 0)[chunk.numbers].astype(np.int64)),
             "train_tokens": np.full(len(starts), trained), "base_score": over(np.log10(alone)[chunk.numbers]), "score": over(joint[chunk.pair_at]),
-        })
+        })
 
     found = f"key {key_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     scored = chunks.drop("n_tokens").groupBy("chunk").cogroup(answers.select("chunk", "shard", "codes", "counts").groupBy("chunk")).applyInArrow(scores, found)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from catalog_analytics.llm import (
     byte_bpe, hard_negatives, language, licences, merkle, mixing, neighbours, ngram_scores, overlap, quality, sharding, token_counts, toxicity,
-)
+)
 from catalog_analytics.session import work_dir
 from catalog_analytics.sources.tables import read_table
 
@@ -88,7 +88,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"), "failed",
-    )
+    )
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

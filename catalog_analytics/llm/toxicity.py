@@ -33,7 +33,7 @@ from catalog_analytics.llm.letters import CODES, TRIGRAMS, letter_codes, trigram
 LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "l", "+": "t",
-}
+}
 CHANGE_COST = 0.5  # of reading one character as another or dropping a repetition, in nats
 GAP_COST = 1.0  # of keeping a gap between two letters set apart
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1_000, 3_000  # most labelled texts that the word list is fitted on

@@ -41,7 +41,7 @@ def test_notices_within_longer_lines_and_texts(spark):
         "Copyright (c) 2020 Example Inc. All rights reserved.",
         f"MIT License\n\nCopyright (c) 2020 Example Inc.\n\n{mit}",
         "#!/bin/sh\n# Copies the files of a day.\n" + textwrap.indent(wrapped, "# ") + "\nset -e\n" + "cp from to\n" * 300,
-    ])
+    ])
     assert found == {(0, 1): ("All rights reserved", 1.0), (1, 0): ("MIT text", 1.0), (2, 0): ("GPL header", 1.0)}
 
 
