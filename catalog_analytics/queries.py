@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from catalog_analytics.functions.payload import decode_payload
 from catalog_analytics.functions.text import query_argument
-from catalog_analytics.plans import api, items as items_plan, lookups, messages, past_answers, products, reports, spellings, store, views
+from catalog_analytics.plans import api, items as items_plan, lookups, messages, past_answers, products, reports, spellings, store, store_changes, views
 from catalog_analytics.session import work_dir
 from catalog_analytics.sources import messages as topics
 from catalog_analytics.sources.folders import replace_table
@@ -330,6 +330,12 @@ def merge_spellings(spark: SparkSession, tables_dir: str, output_path: str | Non
     return replace_table(store.clustered(spellings.merge_spellings(before)), folder)
 
 
+def store_changes_per_day(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """The store entries that each day's deliveries changed, written as a log by day."""
+    received = _items(spark, tables_dir, keep=("ingested_at",))
+    return store_changes.extend_log(received, output_path or work_dir(spark, "store-changes"))
+
+
 def withdraw_feed_day(
     spark: SparkSession, tables_dir: str, received: str = DEFAULT_LOOKUP_DAY, output_path: str | None = None
 ) -> DataFrame:

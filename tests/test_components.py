@@ -51,12 +51,12 @@ def test_product_groups(spark):
     rows = [
         ("b", "X1,X2"), ("a", "X3"), ("c", "X2,X3"), ("Z", "x1"), ("", ",,"), ("é", "Y1"), ("d", "Y1, Y1"),
         ("e", None), ("e", " Y1"), (None, "X1,Y1"), ("f", ""), ("b", None),
-    ]
+    ]
     found = {r.id: (r.group_id, r.group_size) for r in product_groups(spark.createDataFrame(rows, "id string, asins string")).collect()}
     assert found == {
         "a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "Z": ("Z", 1), "": ("", 1), "f": ("f", 1),
         "d": ("d", 3), "é": ("d", 3), "e": ("d", 3),
-    }
+    }
 
 
 def test_product_groups_of_no_items(spark):

@@ -21,7 +21,7 @@ def test_current_rows_across_restarts(spark, tmp_path):
         products.start_products(spark, str(folder), str(tmp_path)).awaitTermination()
     expected = {
         ("s1", "2021-05-04", "first", None), ("s2", "2021-05-06", "newer", None), ("", "2021-05-01", "unnamed", ""), ("s4", "2021-05-05", "x", "k"),
-    }
+    }
     for _ in range(2):
         rows = products.read_products(spark, str(tmp_path)).collect()
         assert len(rows) == 4 and {(r.id, r.day, r.brand, r.categories) for r in rows} == expected

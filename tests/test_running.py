@@ -52,7 +52,7 @@ def test_error_streaks(spark):
     rows = [
         ("app/1", 1, at(1), 404), (None, 2, at(2), 400), ("app/1", 3, at(3), 404), ("", 4, at(4), 404), ("app/1", 5, at(5), 200),
         (None, 6, at(6), 200), ("app/1", 7, at(7), 400), ("app/2", 8, at(8), 200), (None, 9, at(9), 404), (None, 10, at(9), 404),
-    ]
+    ]
     statuses = spark.createDataFrame(rows, "client string, request_id long, requested_at timestamp_ntz, status int")
     got = {tuple(r) for r in api.error_streaks(statuses).collect()}
     assert got == runs_of_errors(rows) and len(got) == 5

@@ -31,7 +31,7 @@ def test_merged_colors_and_brands(spark):
         text("event:Brand:2021-05-04", '{"Elm": 2, "elm": 1, "Oak": 7}'), text("event:Brand:2021-05-05", '{"elm ": 1, "ELM":2}'),
         text("event:Brand:2021-05-06", '{"elm": 2}'), text("event:Brand:empty", "{}"), text("event:Brand:odd", "no counts"),
         text("event:Recent:2021-05-04", '{"id":"a"}'), text("lock", None),
-    ]
+    ]
     merged = merge_spellings(spark.createDataFrame(rows, STORE))
     expected = {r[0::2][:2]: (r[1], r[3], r[4]) for r in rows if not r[0].startswith(("event:Brand:20", "event:Color"))}
     for name, member, score in [("Blue", "m1", 1.0), ("Blue", "m2", 2.0), ("Blue", "m3", 3.0), ("red", "m1", 1.0), ("red", "m4", 4.0), ("", "m1", 1.0), (" ", "m1", 1.0)]:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from catalog_analytics import queries
-from catalog_analytics.plans import items, store, views
+from catalog_analytics.plans import items, store, store_changes, views
 from catalog_analytics.sources.folders import current_table, replace_table
 from tests.fixtures import DIRTY_ROWS, EDGE_ROWS, listings_frame
 
@@ -76,3 +77,48 @@ def test_withdrawn_day_of_the_listings(spark, sf001):
     queries.withdraw_feed_day(spark, sf001, output_path=folder)
     listings = spark.read.parquet(f"{sf001}/listings.parquet").where("ingested_at is null or to_date(ingested_at) != '2023-02-15'")
     assert entries(current_table(spark, f"{folder}/store")) == entries(built(items.valid_items(listings)))
+
+
+def received_over_days(spark):
+    """Items of the edge rows, three a day; copies and late items among them, and the first of two ties comes later."""
+    all_items = items.valid_items(listings_frame(spark, EDGE_ROWS + DIRTY_ROWS), keep=("ingested_at",))
+    turn = F.when(F.col("seq") == 2, 9).otherwise(F.col("seq"))
+    return all_items.withColumn("ingested_at", F.timestamp_seconds(F.lit(1620345600) + F.floor(turn / 3) * 86400 + 86399))
+
+
+def test_changes_of_each_day_equal_those_between_stores(spark):
+    received = received_over_days(spark).persist()
+    changes = store_changes.changes_per_day(received).persist()
+    days = [r.day for r in received.select(F.to_date("ingested_at").cast("string").alias("day")).distinct().sort("day").collect()]
+    before, count = {}, 0
+    for day in days:
+        after = entries(built(received.where(F.to_date("ingested_at") <= day)))
+        found = changes.where(F.col("batch_day") == day)
+        count += found.count()
+        assert entries(found) == {key: entry for key, entry in after.items() if before.get(key) != entry}
+        assert entries(store_changes.store_after(changes, day)) == after
+        before = after
+    assert len(days) > 3 and changes.count() == count
+
+
+def test_log_grows_by_new_days_alone(spark, tmp_path):
+    received, log = received_over_days(spark), f"{tmp_path}/log"
+    early = received.where("to_date(ingested_at) < '2021-05-09'")
+    assert store_changes.extend_log(received.where("false"), log).count() == 0
+    first = store_changes.extend_log(early, log)
+    assert entries(store_changes.store_after(first)) == entries(built(early))
+    os.remove(f"{log}/through=20210508/_SUCCESS")  # as if the run had been stopped
+    assert store_changes.read_log(spark, log).count() == 0
+    store_changes.extend_log(early, log)
+    kept = {path: path.stat().st_mtime_ns for path in (tmp_path / "log").rglob("*.parquet")}
+    for _ in range(2):  # the second run finds nothing new
+        extended = store_changes.extend_log(received, log)
+        assert sorted(map(repr, extended.collect())) == sorted(map(repr, store_changes.changes_per_day(received).collect()))
+    assert all(path.stat().st_mtime_ns == written for path, written in kept.items())
+    assert len(list((tmp_path / "log").glob("through=*"))) == 2
+
+
+def test_change_log_of_the_listings(spark, sf001):
+    changes = queries.store_changes_per_day(spark, sf001)
+    assert changes.select("batch_day", "store_key", "member").distinct().count() == changes.count()
+    assert entries(store_changes.store_after(changes)) == entries(queries.kv_export(spark, sf001))
