@@ -12,7 +12,7 @@ other's edges and cut off all else. A point keeps its smallest ids, as many as a
 ask for.
 
 Shards and blocks of queries grow with the table until a task's memory bounds them, as
-each block meets each shard. Vectors that are null, zero, or hold null or non-finite
+each block meets each shard (:mod:`.meetings`). Vectors that are null, zero, or hold null or non-finite
 components take no part. A repeated query row is answered once; of several vectors with
 one query id, the smallest asks. An id is listed once for a query, by its nearest vector.
 """
@@ -27,11 +27,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalog_analytics.llm.meetings import meet, question_blocks
 from catalog_analytics.session import work_dir
 
 SHARD_SIZES = (4_096, 16_384)  # least and most vectors of a shard
 BLOCK_SIZES = (512, 8_192)  # least and most queries sent together
-PIECES = 64  # shards, and blocks, that a table is cut into between these sizes
+PIECES = 64  # shards that a table is cut into between these sizes
 DEGREE = 32
 BEAM = 96
 RELAXATION = 1.2  # how much closer to a kept neighbour, in distance, a candidate must be to be dropped
@@ -133,7 +134,7 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM) -> t
 
 
 def _pieces(rows: int, sizes: tuple[int, int]) -> int:
-    """How many shards or blocks hold ``rows`` rows."""
+    """How many shards hold ``rows`` rows."""
     least, most = sizes
     return max(1, math.ceil(rows / min(max(least, rows // PIECES), most)))
 
@@ -204,12 +205,12 @@ def nearest(
 
     graphs = spark.read.schema(kind).parquet(f"{folder}/graphs")
     wanted = _usable(queries, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector"))
-    blocks = _pieces(wanted.count(), BLOCK_SIZES)
+    blocks = question_blocks(wanted.count(), BLOCK_SIZES, shards)
     blocked = wanted.groupBy(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).alias("block")).agg(
         F.collect_list(F.struct("id", "vector")).alias("own")
     )
-    sent = blocked.select(F.col("own.id").alias("queries"), F.col("own.vector").alias("wanted"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    found = sent.join(graphs, "shard").repartition("shard", F.xxhash64("queries")).mapInPandas(search, "query_id long, vec_id long, score double")
+    asked = blocked.select("block", F.col("own.id").alias("queries"), F.col("own.vector").alias("wanted"))
+    found = meet(asked, "block", blocks, graphs, "shard", shards).mapInPandas(search, "query_id long, vec_id long, score double")
     best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from catalog_analytics.llm import neighbours
+from catalog_analytics.llm.meetings import question_blocks
 
 
 def found(spark, rows, queries, **options):
@@ -68,6 +69,18 @@ def test_repeated_rows_and_ids(spark):
     assert near == {1: [2, 3], 2: [3, 1], 3: [2, 1], 4: [2, 3]}
 
 
+def test_queries_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(k, [1.0, float(k)]) for k in range(40)], "vec_id long, embedding array<float>")
+    near = neighbours.nearest(rows, rows, shard_sizes=(10, 10))
+    assert near.count() == 200
+    near.collect()
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+
+
+def test_query_blocks_grow_with_the_number_of_shards():
+    assert [question_blocks(n, (10, 100), shards) for n, shards in ((0, 1), (95, 1), (9_500, 1), (950, 32), (150, 32), (9_500, 640))] == [1, 10, 95, 10, 2, 95]
+
+
 def test_pieces_grow_up_to_a_bound():
     assert [neighbours._pieces(n, (10, 100)) for n in (0, 10, 11, 640, 6_400, 64_000)] == [1, 1, 2, 64, 64, 640]
 
