@@ -9,8 +9,8 @@ Inner products are exact although they run in single precision: matrices are mul
 modulo a few small primes, where no sum reaches 2**24, and the signed score follows from its
 remainders. Larger components take more primes.
 
-Anchors and vectors are dealt into blocks of one size, and each block of anchors meets each
-block of vectors once for the positives and once for the negatives. A block hands on only
+Anchors and vectors are dealt into blocks, and each block of anchors meets each block of
+vectors once for the positives and once for the negatives (:mod:`.meetings`). A block hands on only
 its best rows per anchor and positive.
 
 Rows with a null id, label or vector, or with a null or non-finite component, take no part,
@@ -28,11 +28,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalog_analytics.llm.meetings import meet, question_blocks
 from catalog_analytics.session import work_dir
 
 SCALE = 256
 BLOCK = 8_192  # vectors
-ANCHORS = 1_024
+ANCHORS = (1_024, 16_384)  # least and most anchors sent together
 TILE = 128  # anchors scored at a time
 WINDOW = (30, 90)  # percent of the positive's score
 
@@ -102,11 +103,10 @@ def _meetings(pairs: Iterator[pd.DataFrame]) -> Iterator[tuple]:
                 yield tile, others, exact_products(_matrix(tile["vector"].to_list(), width), right)
 
 
-def _blocks(rows: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
-    """Rows packed by hash into blocks of about ``size``: ``block`` and the array ``name``."""
-    blocks = max(1, math.ceil(rows.count() / size))
-    place = F.pmod(F.xxhash64("id", "label"), F.lit(blocks)).alias("block")
-    return rows.groupBy(place).agg(F.collect_list(F.struct(*rows.columns)).alias(name)), blocks
+def _packed(rows: DataFrame, blocks: int, number: str, name: str) -> DataFrame:
+    """Rows dealt by hash into ``blocks`` blocks: their ``number`` and the array ``name``."""
+    place = F.pmod(F.xxhash64("id", "label"), F.lit(blocks)).alias(number)
+    return rows.groupBy(place).agg(F.collect_list(F.struct(*rows.columns)).alias(name))
 
 
 def _ranked(rows: DataFrame, keys: list[str], score: str, tie: str, k: int) -> DataFrame:
@@ -133,14 +133,14 @@ def mine(
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     plain.filter(F.col("id").isNotNull() & F.col("label").isNotNull() & (squares < 2.0**62)).distinct().write.parquet(f"{folder}/vectors")
     usable = spark.read.parquet(f"{folder}/vectors")
-    packed, blocks = _blocks(usable.select("id", "label", "vector"), BLOCK, "vectors")
-    packed.write.parquet(f"{folder}/blocks")
+    blocks = max(1, math.ceil(usable.count() / BLOCK))
+    _packed(usable.select("id", "label", "vector"), blocks, "block", "vectors").write.parquet(f"{folder}/blocks")
 
     def met(rows: DataFrame) -> DataFrame:
         """Each block of anchors beside each block of vectors."""
-        asked = _blocks(rows, ANCHORS, "anchors")[0].withColumnRenamed("block", "part")
-        sent = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-        return sent.join(spark.read.parquet(f"{folder}/blocks"), "block").repartition("block", "part").select("anchors", "vectors")
+        parts = question_blocks(rows.count(), ANCHORS, blocks)
+        held = spark.read.parquet(f"{folder}/blocks")
+        return meet(_packed(rows, parts, "part", "anchors"), "part", parts, held, "block", blocks).select("anchors", "vectors")
 
     def find_positives(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for own, others, scores in _meetings(pairs):

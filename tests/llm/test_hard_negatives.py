@@ -41,7 +41,7 @@ def test_exact_products(size):
 
 def test_equals_plain_search(spark, monkeypatch):
     monkeypatch.setattr(hard_negatives, "BLOCK", 100)
-    monkeypatch.setattr(hard_negatives, "ANCHORS", 10)
+    monkeypatch.setattr(hard_negatives, "ANCHORS", (10, 10))
     draw = np.random.default_rng(4)
     vectors = draw.normal(0.2, 0.5, (400, 8)).round(1)
     rows = [(i, v.tolist(), i % 4, "x") for i, v in enumerate(vectors)]
@@ -50,6 +50,8 @@ def test_equals_plain_search(spark, monkeypatch):
     rows += [(30000, None, 1, "x"), (30020, [1.0] * 8, None, "x"), (30040, [math.nan] * 8, 1, "x"), (30060, [None] * 8, 1, "x"), (None, [1.0] * 8, 1, "x")]
     got = hard_negatives.mine(spark.createDataFrame(rows, COLUMNS), F.col("vec_id") % 20 == 0)
     assert sorted(map(tuple, got.collect())) == plain(rows, lambda i: i % 20 == 0)
+    # Blocks of anchors, copied for each block of vectors, are never broadcast.
+    assert "SortMergeJoin" in got._jdf.queryExecution().executedPlan().toString()
 
 
 def test_empty_table(spark):
