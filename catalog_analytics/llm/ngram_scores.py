@@ -175,16 +175,31 @@ def _dealt(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values, ascending, and the place of each value among them, in half the memory that ``np.unique`` takes."""
+    order = np.argsort(values)
+    values = values[order]
+    fresh = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=fresh[1:])
+    values = values[fresh]
+    at = np.empty(len(order), np.int32)
+    at[order] = np.cumsum(fresh, dtype=np.int32) - 1
+    return values, at
+
+
 class Chunk:
     """The words and pairs of one chunk: which there are, and which one stands at each token."""
 
     def __init__(self, row: dict) -> None:
         self.words = np.frombuffer(row["words"], np.uint64)
         self.sizes = np.frombuffer(row["sizes"], np.int64)
-        self.numbers = np.frombuffer(row["numbers"], np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel().astype(np.int64)
+        self.numbers = np.frombuffer(row["numbers"], np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
         self.training = np.repeat(np.frombuffer(row["training"], bool), self.sizes)
         # Every text ends with the end token, so that also stands before the next one, and before the first.
-        pairs, self.pair_at = np.unique(np.roll(self.numbers, 1) * len(self.words) + self.numbers, return_inverse=True)
+        pairs = np.roll(self.numbers, 1).astype(np.int64)
+        pairs *= len(self.words)
+        pairs += self.numbers
+        pairs, self.pair_at = _distinct(pairs)
         self.before, self.after = np.divmod(pairs, len(self.words))
         self.pairs = self.words[self.before] >> _LOW << _LOW | self.words[self.after] >> _LOW
 
@@ -195,7 +210,9 @@ class Chunk:
 def _questions(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """What each chunk asks each shard, with its training counts."""
     for batch in batches:
-        for row in batch.to_pylist():
+        # One chunk at a time, as a batch may hold several.
+        for k in range(batch.num_rows):
+            row = batch.slice(k, 1).to_pylist()[0]
             chunk, parts = Chunk(row), []
             for keys, at in ((chunk.pairs, chunk.pair_at), (chunk.words, chunk.numbers)):
                 order, starts = _dealt(keys, shards)
