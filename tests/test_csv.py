@@ -7,6 +7,7 @@ import tempfile
 
 from catalog_analytics.plans import ingest
 from catalog_analytics.sources.csv_files import read_catalog_csv, read_feed_csv, read_lines
+from catalog_analytics.sources.folders import LISTING_TASKS
 from catalog_analytics.streaming import ingest as stream_ingest
 
 HEADER = "id,dateAdded,dateUpdated,asins,brand,categories,primaryCategories,colors"
@@ -92,3 +93,16 @@ def test_compacted_ingestion_reads_one_snapshot(spark, tmp_path):
     stream_ingest.compact(spark, str(tmp_path))
     assert [sorted(map(repr, table.collect())) for table in tables()] == before
     assert all("/snapshot=" in path for table in tables() for path in table.inputFiles())
+
+
+def test_a_stream_lists_many_folders_in_few_tasks(spark, tmp_path):
+    names = [f"f{n}.csv" for n in range(LISTING_TASKS + 20)]
+    for name in names:
+        (folder := tmp_path / "csv" / f"file_name={name}").mkdir(parents=True)
+        (folder / "part.csv").write_text(f"{HEADER}\nd1,2021-05-04T13:00:00Z,,,Alder\n")
+    query = stream_ingest.start_csv_ingest(spark, str(tmp_path / "csv"), str(tmp_path))
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages) == LISTING_TASKS
+    assert sorted(row.file_name for row in stream_ingest.read_accepted(spark, str(tmp_path)).collect()) == sorted(names)
